@@ -11,7 +11,7 @@ from navwright.functions.coerce import (
     to_day_monthname_year,
 )
 from navwright.functions.dates import date_key, month_start, full_month_name
-from navwright.functions.numeric import exact, round_half_away, exact_sum
+from navwright.functions.numeric import exact, exact_sum, round_half_away, rounded_percent_change
 
 __all__ = [
     "NULL_TOKENS",
@@ -31,4 +31,5 @@ __all__ = [
     "exact",
     "round_half_away",
     "exact_sum",
+    "rounded_percent_change",
 ]

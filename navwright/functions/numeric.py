@@ -34,3 +34,27 @@ def round_half_away(c: Column, places: int = 2) -> Column:
     gives ``1.01``; a decimal input is rounded exactly.
     """
     return F.round(c, places).cast("double")
+
+
+# Fixed point used for exact percent changes: values in millionths.
+_MICRO = 1_000_000
+
+
+def rounded_percent_change(new: Column, old: Column) -> Column:
+    """``(new - old) * 100 / old`` rounded to two places, half away from zero, exactly; null when old is 0.
+
+    Both values are taken in millionths as integers, and the rounded result
+    in hundredths of a percent is an integer quotient, so no binary
+    fraction decides a tie: a change of exactly 331.545 percent gives 331.55.
+    The quotient of an exact multiple is taken in decimals to stay exact
+    beyond 2^53.
+    """
+    n = F.round(new.cast("double") * _MICRO).cast("long")
+    o = F.round(old.cast("double") * _MICRO).cast("long")
+    hundredths = (n - o) * 10000
+    numerator = F.abs(hundredths) * 2 + F.abs(o)
+    denominator = F.abs(o) * 2
+    multiple = numerator - F.pmod(numerator, denominator)
+    quotient = (multiple.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
+    signed = quotient * F.signum(hundredths).cast("long") * F.signum(o).cast("long")
+    return F.when(o != 0, signed / 100)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navwright.session import checkpoint_root
+
 _POSITION_BITS = 33
 
 
@@ -25,6 +27,7 @@ def with_dense_id(df: DataFrame, name: str, order: Sequence[str | Column]) -> Da
     """Add ``name`` numbering rows 1..n in ``order``; the order columns should be unique."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_df = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
     sorted_df = sorted_df.checkpoint(eager=True)
     tagged = sorted_df.withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navwright.functions import round_half_away
+from navwright.functions import rounded_percent_change
 from navwright.operators.cleaners import valid_nav_rows
 from navwright.operators.dedup import keep_first
 
@@ -100,7 +100,7 @@ def latest_nav_snapshot(raw: DataFrame) -> DataFrame:
 
 def cumulative_return(latest: Column, base: Column) -> Column:
     """(latest - base) / base * 100 to two places; null for a null or zero base."""
-    return round_half_away(F.when(base != 0, (latest - base) / base * 100), 2)
+    return rounded_percent_change(latest, base)
 
 
 def derive_scheme_performance(raw_nav: DataFrame, funds: DataFrame) -> DataFrame:
@@ -154,5 +154,4 @@ def period_growth(totals: DataFrame, period: str, total: str, previous: str, gro
     prev = F.lag(total).over(w)
     return totals.select(
         "*", prev.alias(previous),
-    ).withColumn(growth, round_half_away(
-        F.when(F.col(previous) != 0, (F.col(total) - F.col(previous)) * 100 / F.col(previous)), 2))
+    ).withColumn(growth, rounded_percent_change(F.col(total), F.col(previous)))

@@ -61,11 +61,6 @@ def return_anomaly_funds(spark: SparkSession, root: str) -> DataFrame:
     return reports.return_anomaly_funds(s["fact_performance"], s["dim_fund"])
 
 
-_STAR_CTES = (q.CLEAN_FUND_MASTER_CTE, q.CLEAN_NAV_HISTORY_CTE, q.CLEAN_TRANSACTIONS_CTE, q.CLEAN_AUM_CTE,
-              q.CLEAN_SCHEME_PERFORMANCE_CTE, q.DIM_DATE_CTE, q.FACT_NAV_CTE, q.FACT_TRANSACTIONS_CTE,
-              q.FACT_PERFORMANCE_CTE, q.FACT_AUM_CTE)
-
-
 def _over_star(*ctes: str) -> str:
     return q.with_ctes(*ctes)
 
@@ -85,7 +80,7 @@ years AS (SELECT strftime(month, '%Y') AS year, CAST(sum({q.exact('sip_contribut
           FROM clean_monthly_sip GROUP BY 1),
 lagged AS (SELECT year, total, lag(total) OVER (ORDER BY year) AS previous FROM years)
 SELECT year, total AS total_sip_crore, previous AS previous_year_sip,
-       CASE WHEN previous <> 0 THEN {q.round2('(total - previous) * 100 / previous')} END AS yoy_growth_percent
+       {q.pct_change('total', 'previous')} AS yoy_growth_percent
 FROM lagged ORDER BY year"""
 
 TRANSACTIONS_BY_STATE_SQL = _over_star(q.CLEAN_TRANSACTIONS_CTE, q.FACT_TRANSACTIONS_CTE) + f"""

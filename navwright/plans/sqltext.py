@@ -61,6 +61,15 @@ def round2(x: str) -> str:
     return f"CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE)"
 
 
+def pct_change(new: str, old: str) -> str:
+    """Exact percent change rounded half away from zero, by integer arithmetic in millionths."""
+    n = f"CAST(round(CAST({new} AS DOUBLE) * 1000000) AS HUGEINT)"
+    o = f"CAST(round(CAST({old} AS DOUBLE) * 1000000) AS HUGEINT)"
+    h = f"(({n} - {o}) * 10000)"
+    return (f"(CASE WHEN {o} <> 0 THEN CAST(sign({h}) * sign({o}) * ((2 * abs({h}) + abs({o})) // (2 * abs({o})))"
+            f" AS DOUBLE) / 100 END)")
+
+
 def exact(x: str) -> str:
     return f"CAST({x} AS DECIMAL(28,6))"
 

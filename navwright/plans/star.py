@@ -25,6 +25,11 @@ class CleanInputs:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def use(self, **frames: DataFrame) -> "CleanInputs":
+        """Take already cleaned datasets (for example re-read staging tables) instead of rebuilding them."""
+        self._cache.update(frames)
+        return self
+
     def _get(self, name: str, build):
         if name not in self._cache:
             self._cache[name] = build()

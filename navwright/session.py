@@ -8,6 +8,7 @@ executor and never land on a machine-local disk.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,21 @@ def build_session(app_name: str = "navwright", master: str | None = None, shuffl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; raises when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names.
+
+    On a cluster the setting is required and a missing one raises. Only a
+    local-mode session without the setting (a single machine, as in tests)
+    gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for intermediate tables and checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for intermediate tables and checkpoints")
+        root = tempfile.mkdtemp(prefix="navwright-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
