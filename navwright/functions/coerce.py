@@ -38,15 +38,19 @@ def to_key(c: Column, numeric_input: bool = False) -> Column:
 
 
 def to_iso_date(c: Column) -> Column:
-    """``yyyy-MM-dd`` with any trailing time cut, else null."""
+    """``yyyy-MM-dd`` with any trailing time cut, else null (``2023-02-30`` included).
+
+    The pattern fixes the shape, so the built-in text-to-date cast, which
+    is cheaper than a formatter, reads exactly the same dates.
+    """
     day = F.regexp_extract(c, ISO_DAY_PREFIX, 1)
-    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(day != "", day.try_cast("date"))
 
 
 def to_month(c: Column) -> Column:
     """``yyyy-MM`` as the first day of that month, else null."""
     ym = F.regexp_extract(c, YEAR_MONTH, 1)
-    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))
+    return F.when(ym != "", F.concat(ym, F.lit("-01")).try_cast("date"))
 
 
 def to_day_month_year(c: Column) -> Column:

@@ -40,13 +40,23 @@ NULL_TOKENS = (
 # Null spellings recognised once outer whitespace is removed.
 STRIPPED_NULL_TOKENS = ("nan", "None", "NaN")
 
-# Leading or trailing runs of Unicode whitespace; (?U) widens \s beyond ASCII.
-OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# Unicode whitespace (the White_Space property): ASCII tab to carriage return, space, next line,
+# no-break space, ogham space, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_outer(c: Column) -> Column:
-    """Remove leading and trailing whitespace, tabs and Unicode spaces included."""
-    return F.regexp_replace(c, OUTER_WHITESPACE, "")
+    """Remove leading and trailing whitespace, tabs and Unicode spaces included.
+
+    A character-set trim, not a regular expression: it runs in generated
+    code at a few nanoseconds per value.
+    """
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def normalize_value(c: Column) -> Column:

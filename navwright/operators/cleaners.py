@@ -53,8 +53,13 @@ def code_of(df: DataFrame, column: str = "scheme_code") -> Column:
 
 def standard_transaction_type(c: Column) -> Column:
     """Upper-cased spelling mapped to SIP, Lumpsum or Redemption, else null."""
-    mapping = F.create_map(*[F.lit(x) for kv in TRANSACTION_TYPES.items() for x in kv])
-    return F.try_element_at(mapping, F.upper(c))
+    upper = F.upper(c)
+    out = None
+    for standard in STANDARD_TYPES:
+        spellings = [k for k, v in TRANSACTION_TYPES.items() if v == standard]
+        cond = upper.isin(*spellings)
+        out = F.when(cond, F.lit(standard)) if out is None else out.when(cond, F.lit(standard))
+    return out
 
 
 def restrict_kyc(c: Column) -> Column:

@@ -22,10 +22,25 @@ def top_funds_by_aum(fact_aum: DataFrame, dim_fund: DataFrame, k: int = 5) -> Da
     return top.select("scheme_name", "fund_house", "aum_crore")
 
 
-def monthly_average_nav(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame) -> DataFrame:
+def calendar_of(df: DataFrame, key: str, dim_date: DataFrame | None) -> DataFrame:
+    """Add ``year``, ``month`` and ``full_date`` for the date key ``key``.
+
+    With ``dim_date`` this is the star join. Without it the parts are read off
+    the key itself, which gives the same rows whenever every fact date is in
+    the dimension (true by construction: the dimension is built from the
+    facts' own dates) and spares building the dimension.
+    """
+    if dim_date is not None:
+        return df.join(dim_date.select(F.col("date_key").alias(key), "year", "month", "full_date"), key)
+    k = F.col(key)
+    year, month, day = (k / 10000).cast("int"), (k / 100).cast("int") % 100, k % 100
+    return df.withColumns({"year": year, "month": month, "full_date": F.make_date(year, month, day)})
+
+
+def monthly_average_nav(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """Mean NAV per scheme name and calendar month, filled days included; namesakes merge."""
-    joined = (fact_nav.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code")
-              .join(dim_date.select("date_key", "year", "month"), "date_key"))
+    joined = calendar_of(fact_nav.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code"), "date_key",
+                         dim_date)
     agg = joined.groupBy("scheme_name", "year", "month").agg(
         round_half_away(F.avg(exact(F.col("nav"))), 2).alias("avg_monthly_nav"))
     return agg.orderBy(F.col("scheme_name").asc_nulls_first(), "year", "month")
@@ -61,19 +76,18 @@ def top_funds_by_return(fact_performance: DataFrame, dim_fund: DataFrame, k: int
     return top.select("scheme_name", "one_year_return_percent")
 
 
-def monthly_transactions_by_type(fact_transactions: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_transactions_by_type(fact_transactions: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """Count and amount per calendar month and transaction type."""
-    joined = fact_transactions.join(
-        dim_date.select(F.col("date_key").alias("transaction_date_key"), "year", "month"), "transaction_date_key")
+    joined = calendar_of(fact_transactions, "transaction_date_key", dim_date)
     agg = joined.groupBy("year", "month", "transaction_type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         round_half_away(exact_sum(F.col("amount")), 2).alias("total_amount"))
     return agg.orderBy("year", "month", "transaction_type")
 
 
-def latest_nav_per_fund(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame) -> DataFrame:
+def latest_nav_per_fund(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """Each fund's rows on its own latest date in the NAV fact; ties all kept."""
-    dated = fact_nav.join(dim_date.select("date_key", "full_date"), "date_key")
+    dated = calendar_of(fact_nav, "date_key", dim_date)
     latest = dated.groupBy("amfi_code").agg(F.max("full_date").alias("full_date"))
     on_latest = dated.join(latest, ["amfi_code", "full_date"])
     joined = on_latest.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navwright.operators import quality
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, build_star
-from navwright.session import checkpoint_root, work_path
+from navwright.session import work_path
 from navwright.sources.sinks import write_table
 from navwright.sources.tables import EXPECTED_COLUMNS, RAW_DATASETS, dataset_status, load_datasets, read_table
 
@@ -42,11 +42,21 @@ def key_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_coverage(read_table(spark, root, "scheme_master"), read_table(spark, root, "nav_rows"))
 
 
-def check_constraints(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Violations per star rule; ``strict`` raises when any count is above zero."""
-    checkpoint_root(spark)
-    star = {name: df.checkpoint(eager=True) for name, df in build_star(CleanInputs(spark, root)).items()}
-    report = quality.check_constraints(star)
+def check_constraints(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Violations per star rule, written as a report; ``strict`` raises when any count is above zero.
+
+    Each star table feeds several rules, so it is persisted for the run (a
+    lost block is recomputed from its lineage) and released once the report
+    is written.
+    """
+    star = {name: df.persist() for name, df in build_star(CleanInputs(spark, root)).items()}
+    out = out or work_path(spark, "navwright", "reports", "constraint_violations")
+    try:
+        write_table(quality.check_constraints(star), out)
+    finally:
+        for df in star.values():
+            df.unpersist()
+    report = spark.read.parquet(out)
     if strict:
         failing = report.where("violations > 0").collect()
         if failing:

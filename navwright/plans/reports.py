@@ -10,6 +10,8 @@ from navwright.plans.star import CleanInputs, build_star
 
 
 def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star without surrogate ids; reports take calendar parts from date keys, so the
+    date dimension (which needs every cleaned dataset) is never built for them."""
     return build_star(CleanInputs(spark, root), with_ids=False)
 
 
@@ -20,7 +22,7 @@ def top_funds_by_aum(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_average_nav(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return reports.monthly_average_nav(s["fact_nav"], s["dim_fund"], s["dim_date"])
+    return reports.monthly_average_nav(s["fact_nav"], s["dim_fund"])
 
 
 def sip_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +45,12 @@ def top_funds_by_return(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return reports.monthly_transactions_by_type(s["fact_transactions"], s["dim_date"])
+    return reports.monthly_transactions_by_type(s["fact_transactions"])
 
 
 def latest_nav_per_fund(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return reports.latest_nav_per_fund(s["fact_nav"], s["dim_fund"], s["dim_date"])
+    return reports.latest_nav_per_fund(s["fact_nav"], s["dim_fund"])
 
 
 def aum_by_fund_house(spark: SparkSession, root: str) -> DataFrame:

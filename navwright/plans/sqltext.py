@@ -10,24 +10,20 @@ as common table expressions.
 
 from __future__ import annotations
 
-from navwright.functions.text import NULL_TOKENS, STRIPPED_NULL_TOKENS
-
-# Whitespace class equal to Java's Unicode \s: ASCII controls, NEL and every Unicode separator.
-_WS = r"[\t\n\x0B\f\r\x85\p{Z}]"
-
+from navwright.functions.text import NULL_TOKENS, STRIPPED_NULL_TOKENS, WHITESPACE
 
 def _quoted(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
 def norm(c: str) -> str:
-    stripped = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    stripped = strip(c)
     return (f"(CASE WHEN {c} IS NULL OR {c} IN ({_quoted(NULL_TOKENS)}) THEN NULL "
             f"WHEN {stripped} IN ({_quoted(STRIPPED_NULL_TOKENS)}) THEN NULL ELSE {stripped} END)")
 
 
 def strip(c: str) -> str:
-    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"trim({c}, '{WHITESPACE}')"
 
 
 def number(c: str) -> str:
