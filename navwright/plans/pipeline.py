@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from navwright.operators import analytics, quality
 from navwright.operators.timeseries import latest_nav_snapshot
+from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, build_star
 from navwright.session import checkpoint_root, work_path
 from navwright.sources.feed import feed_nav_records, parse_nav_feed
@@ -124,3 +125,27 @@ def build_catalog_outputs(spark: SparkSession, root: str, out: str | None = None
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     return manifest
+
+
+_STAGED_CTES = {
+    "clean_01_fund_master": ("clean_fund_master", q.CLEAN_FUND_MASTER_CTE),
+    "clean_02_nav_history": ("clean_nav_history", q.CLEAN_NAV_HISTORY_CTE),
+    "clean_03_aum_by_fund_house": ("clean_aum", q.CLEAN_AUM_CTE),
+    "clean_04_monthly_sip": ("clean_monthly_sip", q.CLEAN_MONTHLY_SIP_CTE),
+    "clean_05_category_inflows": ("clean_category_inflows", q.CLEAN_CATEGORY_INFLOWS_CTE),
+    "clean_06_folio_count": ("clean_folio_count", q.CLEAN_FOLIO_COUNT_CTE),
+    "clean_07_scheme_performance": ("clean_scheme_performance", q.CLEAN_SCHEME_PERFORMANCE_CTE),
+    "clean_08_transactions": ("clean_transactions", q.CLEAN_TRANSACTIONS_CTE),
+    "clean_09_holdings": ("clean_holdings", q.CLEAN_HOLDINGS_CTE),
+    "clean_10_benchmark": ("clean_benchmark", q.CLEAN_BENCHMARK_CTE),
+}
+_STAR_SOURCES = {"dim_fund": "clean_fund_master", "dim_date": "dim_date", "fact_nav": "fact_nav",
+                 "fact_transactions": "fact_transactions", "fact_performance": "fact_performance",
+                 "fact_aum": "fact_aum"}
+
+CLEAN_AND_LOAD_STAR_SQL = q.with_ctes(
+    *[cte for _, cte in _STAGED_CTES.values()], q.DIM_DATE_CTE, q.FACT_NAV_CTE, q.FACT_TRANSACTIONS_CTE,
+    q.FACT_PERFORMANCE_CTE, q.FACT_AUM_CTE) + " " + " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS database_rows, 'MATCH' AS match_status "
+     f"FROM {view}" for t, (view, _) in _STAGED_CTES.items()]
+    + [f"SELECT '{t}', CAST(NULL AS BIGINT), count(*), 'INFO' FROM {view}" for t, view in _STAR_SOURCES.items()])

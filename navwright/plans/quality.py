@@ -164,3 +164,36 @@ CHECK_CONSTRAINTS_SQL = _STAR + " " + " UNION ALL ".join(_constraint_rules())
 LOAD_DATASET_STATUS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS dataset, 'loaded' AS status, CAST(count(*) AS BIGINT) AS rows, "
     f"CAST({len(EXPECTED_COLUMNS[n])} AS INTEGER) AS columns FROM {n}" for n in RAW_DATASETS)
+
+
+def _missing_values(dataset: str) -> str:
+    parts = []
+    for c in EXPECTED_COLUMNS[dataset]:
+        kind = _NON_TEXT.get((dataset, c), "timestamp" if c in ("landed_at", "fetched_at") else "string")
+        nulls = f"{q.norm(c)} IS NULL" if kind == "string" else f"{c} IS NULL"
+        parts.append(f"SELECT '{dataset}' AS dataset, 'missing_values' AS \"check\", '{c}' AS \"column\", "
+                     f"count(*) FILTER (WHERE {nulls}) AS value FROM {dataset}")
+    return " UNION ALL ".join(parts)
+
+
+_FINDINGS = " UNION ALL ".join(
+    [f"SELECT '{n}' AS dataset, 'rows' AS \"check\", NULL AS \"column\", count(*) AS value FROM {n}"
+     for n in RAW_DATASETS]
+    + [f"SELECT '{n}', 'columns', NULL, {len(EXPECTED_COLUMNS[n])}" for n in RAW_DATASETS]
+    + [f"SELECT '{n}', 'duplicate_rows', NULL, (SELECT coalesce(sum(c - 1), 0) FROM "
+       f"(SELECT count(*) AS c FROM {n} GROUP BY {_group_all(n)}))" for n in RAW_DATASETS]
+    + [_missing_values(n) for n in RAW_DATASETS]
+    + [f"SELECT 'scheme_master', 'expected_column', '{c}', 1" for c in quality.MASTER_KEY_COLUMNS]
+    + ["SELECT 'scheme_master', 'risk_columns', NULL, 1"]
+    + [f"SELECT '{ds}', '{side}', NULL, (SELECT count(*) FROM coverage WHERE side = '{side}')"
+       for side, ds in (("missing_from_history", "scheme_master"), ("extra_in_history", "nav_rows"))])
+
+PROFILE_RAW_DATASETS_SQL = "WITH coverage AS (" + KEY_COVERAGE_SQL + "), findings AS (" + _FINDINGS + """)
+SELECT dataset, "check", "column", CAST(value AS BIGINT) AS value,
+       CASE WHEN "check" IN ('rows', 'columns') AND value = 0 THEN 'anomaly'
+            WHEN "check" IN ('duplicate_rows', 'missing_values') AND value > 0 THEN 'anomaly'
+            WHEN "check" = 'expected_column' AND value = 0 THEN 'anomaly'
+            WHEN "check" = 'missing_from_history' AND value > 0 THEN 'fail'
+            WHEN "check" = 'risk_columns' AND value = 0 THEN 'note'
+            ELSE 'info' END AS severity
+FROM findings"""

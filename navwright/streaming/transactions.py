@@ -31,12 +31,20 @@ MONTHLY = "monthly"
 
 
 def first_new_transactions(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Cleaned rows of ids first seen in this batch."""
+    """Cleaned rows of ids first seen in this batch.
+
+    Earlier ids are looked up only for this batch's ids: the emitted history
+    is semi-joined against the batch's (small) id set, which adaptive
+    execution broadcasts after measuring it, so the history is scanned but
+    never shuffled; the small result is then anti-joined with the batch.
+    """
     typed = standardize_transactions(batch)
     first = shape_transactions(keep_first(typed, ["transaction_id"], transaction_order(typed)))
     seen = versioned.read_keys_below(spark, target, EMITTED, batch_id)
     if seen is not None:
-        first = first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        ids = first.select("transaction_id")
+        already = seen.select("transaction_id").join(ids, "transaction_id", "left_semi")
+        first = first.join(already, "transaction_id", "left_anti")
     return first
 
 
