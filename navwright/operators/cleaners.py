@@ -176,7 +176,7 @@ TRANSACTION_COLUMNS = ("transaction_id", "investor_id", "amfi_code", "transactio
 
 
 def standardize_transactions(raw: DataFrame) -> DataFrame:
-    """Transactions typed, standardised and validated, before deduplication.
+    """Transactions typed and standardised, with a ``_valid`` flag, before deduplication.
 
     Keeps ``landed_at`` and the normalised landed columns used for ordering.
     Missing ``kyc_status`` or ``state`` columns are read as null.
@@ -192,16 +192,14 @@ def standardize_transactions(raw: DataFrame) -> DataFrame:
         to_iso_date(F.col("transaction_date")).alias("_date"),
         to_number(F.col("amount")).alias("_amount"),
     )
-    typed = typed.where(
-        F.col("transaction_id").isNotNull() & F.col("investor_id").isNotNull() & F.col("_code").isNotNull()
-        & F.col("_type").isNotNull() & F.col("_date").isNotNull() & (F.col("_amount") > 0)
-    )
-    return typed
+    valid = (F.col("transaction_id").isNotNull() & F.col("investor_id").isNotNull() & F.col("_code").isNotNull()
+             & F.col("_type").isNotNull() & F.col("_date").isNotNull() & F.coalesce(F.col("_amount") > 0, F.lit(False)))
+    return typed.withColumn("_valid", valid)
 
 
 def transaction_order(df: DataFrame) -> list[Column]:
     """Landing time, then the landed columns in column order, nulls last."""
-    return row_order(df, ["landed_at"], exclude=["_code", "_type", "_date", "_amount"])
+    return row_order(df, ["landed_at"], exclude=["_code", "_type", "_date", "_amount", "_valid"])
 
 
 def shape_transactions(typed: DataFrame) -> DataFrame:
@@ -217,7 +215,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Codes unknown to the fund master stay; ``state`` is not validated.
     """
     typed = standardize_transactions(raw)
-    first = keep_first(typed, ["transaction_id"], transaction_order(typed))
+    first = keep_first(typed, ["transaction_id"], transaction_order(typed), valid="_valid")
     return shape_transactions(first)
 
 

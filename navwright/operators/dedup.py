@@ -26,10 +26,21 @@ def row_order(df: DataFrame, first: Sequence[str | Column], exclude: Sequence[st
     return [c.asc_nulls_last() for c in firsts] + rest
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key in the given order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valid: str | None = None) -> DataFrame:
+    """Keep the first row per key in the given order; with ``valid``, the first row whose flag is true.
+
+    Validity is ranked first inside the window instead of filtered before
+    it: the first valid row is the same, every typed value is computed once
+    in the projection below the window (a filter placed before the window is
+    pushed into the scan with each expression inlined again), and the
+    partial group limit before the shuffle still keeps one row per key.
+    """
+    ranked_order = ([F.col(valid).desc()] if valid else []) + list(order)
+    w = Window.partitionBy(*keys).orderBy(*ranked_order)
+    kept = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    if valid:
+        kept = kept.where(F.col(valid)).drop(valid)
+    return kept.drop("_rank")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

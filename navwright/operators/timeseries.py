@@ -60,8 +60,9 @@ def observed_nav(raw: DataFrame) -> DataFrame:
     for c in NAV_METADATA:
         if c not in typed.columns:
             typed = typed.withColumn(c, F.lit(None).cast("string"))
-    valid = typed.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & (F.col("nav") > 0))
-    return keep_first(valid, ["amfi_code", "date"], [F.col("landed_at").asc(), F.col("nav").asc()])
+    flagged = typed.withColumn("_valid", F.col("amfi_code").isNotNull() & F.col("date").isNotNull()
+                               & F.coalesce(F.col("nav") > 0, F.lit(False)))
+    return keep_first(flagged, ["amfi_code", "date"], [F.col("landed_at").asc(), F.col("nav").asc()], valid="_valid")
 
 
 def clean_nav_history(raw: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def first_new_transactions(spark: SparkSession, batch: DataFrame, target: str, b
     never shuffled; the small result is then anti-joined with the batch.
     """
     typed = standardize_transactions(batch)
-    first = shape_transactions(keep_first(typed, ["transaction_id"], transaction_order(typed)))
+    first = shape_transactions(keep_first(typed, ["transaction_id"], transaction_order(typed), valid="_valid"))
     seen = versioned.read_keys_below(spark, target, EMITTED, batch_id)
     if seen is not None:
         ids = first.select("transaction_id")
