@@ -27,11 +27,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_by_key(df: DataFrame, path: str, key: str, newest_first: str) -> None:
     """One output folder per key value (``key=value``), rows ordered by ``newest_first`` descending.
 
-    Rows are hash-partitioned on the key so each key's rows are written by
-    one task, then sorted within the task by key and date; a reader can
-    select one key's folder without scanning the others.
+    Rows are range-partitioned on (key, date descending) and sorted within
+    each task, so every task writes a contiguous slice: a key with a large
+    share of the rows is spread over several tasks, and its part files, read
+    in name order, run from newest to oldest. A reader selects one key's
+    folder without scanning the others.
     """
-    ordered = df.repartition(key).sortWithinPartitions(F.col(key), F.col(newest_first).desc())
+    order = [F.col(key), F.col(newest_first).desc()]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").partitionBy(key).parquet(path)
 
 

@@ -229,3 +229,23 @@ def test_keep_first_tie_on_landing_time_uses_row_order(spark):
                                "k string, landed_at timestamp, v string")
     out = keep_first(df, ["k"], [F.col("landed_at"), F.col("v").asc_nulls_last()]).collect()
     assert out[0]["v"] == "a"
+
+
+def test_write_by_key_orders_each_key_newest_first(spark):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from navwright.sources.sinks import read_by_key_summary, write_by_key
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/by_fund"
+    # Fund 1 holds most rows, so its range spans several tasks.
+    rows = [(1, D(2020, 1, 1) + dt.timedelta(days=i)) for i in range(3000)] + [(2, D(2021, 5, 1)), (2, D(2021, 5, 3))]
+    df = spark.createDataFrame(rows, "amfi_code long, date date").repartition(5)
+    write_by_key(df, out, "amfi_code", "date")
+    files = sorted(glob.glob(f"{out}/amfi_code=1/*.parquet"))
+    dates = [d for f in files for d in pq.read_table(f).column("date").to_pylist()]
+    assert dates == sorted(dates, reverse=True) and len(dates) == 3000
+    summary = {r["amfi_code"]: tuple(r)[1:] for r in read_by_key_summary(spark, out, "amfi_code", "date").collect()}
+    assert summary[2] == (2, D(2021, 5, 3), D(2021, 5, 1))
