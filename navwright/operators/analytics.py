@@ -59,7 +59,7 @@ def feed_vs_history_nav(feed_records: DataFrame, nav_history: DataFrame) -> Data
                          (F.col("feed_nav") - F.col("history_nav")).alias("difference"))
 
 
-def price_at_or_before(transactions: DataFrame, nav_history: DataFrame) -> DataFrame:
+def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Each transaction priced at its fund's NAV on its date or the latest date before it.
 
     ``nav_history`` must be gap-filled (one row per calendar day between each
@@ -68,8 +68,12 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame) -> DataF
     last day, and there is no price before the fund's first day. The join
     key includes the day, so a fund with a large share of transactions is
     spread over all its days; adaptive skew handling splits any hot day.
+
+    ``bounds`` (``amfi_code, _first, _last``) may be given when it is cheaper
+    to get than from the filled history, such as from the valid landed rows.
     """
-    bounds = nav_history.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    if bounds is None:
+        bounds = nav_history.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     priced = transactions.join(bounds, "amfi_code", "left").withColumn(
         "_lookup", F.when(F.col("transaction_date") >= F.col("_first"),
                           F.least(F.col("transaction_date"), F.col("_last"))))

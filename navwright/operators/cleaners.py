@@ -110,7 +110,7 @@ def valid_nav_rows(raw: DataFrame) -> DataFrame:
         *[c for c in ("scheme_label", "scheme_name", "fund_house", "scheme_type", "scheme_category") if c in df.columns],
         to_iso_date(F.col("date")).alias("date"),
         to_number(F.col("nav")).alias("nav"),
-        "landed_at",
+        *[c for c in ("landed_at",) if c in df.columns],
     )
 
 

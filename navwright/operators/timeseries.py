@@ -65,6 +65,17 @@ def observed_nav(raw: DataFrame) -> DataFrame:
     return keep_first(flagged, ["amfi_code", "date"], [F.col("landed_at").asc(), F.col("nav").asc()], valid="_valid")
 
 
+def history_bounds(raw: DataFrame) -> DataFrame:
+    """Each fund's first and last valid date: the span of its cleaned, gap-filled history.
+
+    Deduplication and the fill keep exactly the valid dates' range, so this
+    one aggregate over the landed rows gives the span without running them.
+    """
+    typed = valid_nav_rows(raw.select("scheme_code", "date", "nav"))
+    valid = typed.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & (F.col("nav") > 0))
+    return valid.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+
+
 def clean_nav_history(raw: DataFrame) -> DataFrame:
     """Validate, keep the first landed NAV per fund and day, then fill every missing calendar day."""
     return fill_daily(observed_nav(raw).drop("landed_at"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navwright.operators import analytics as a
 from navwright.operators.timeseries import derive_scheme_performance as _derive
+from navwright.operators.timeseries import history_bounds
 from navwright.operators.timeseries import latest_nav_snapshot as _snapshot
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
@@ -34,7 +35,7 @@ def feed_vs_history_nav(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_nav_asof(spark: SparkSession, root: str) -> DataFrame:
     inputs = CleanInputs(spark, root)
-    return a.price_at_or_before(inputs.transactions, inputs.nav)
+    return a.price_at_or_before(inputs.transactions, inputs.nav, bounds=history_bounds(inputs.raw("nav_rows")))
 
 
 def distinct_investors_per_fund_month(spark: SparkSession, root: str) -> DataFrame:
