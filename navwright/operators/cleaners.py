@@ -45,6 +45,21 @@ def normalize_text(df: DataFrame) -> DataFrame:
     ])
 
 
+def conform_columns(df: DataFrame, renames: dict[str, str] | None = None,
+                    optional: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns that are present and add absent optional ones as typed nulls.
+
+    ``optional`` maps a column name to its Spark type name. A rename of an
+    absent column is a no-op.
+    """
+    present = {old: new for old, new in (renames or {}).items() if old in df.columns}
+    out = df.withColumnsRenamed(present) if present else df
+    for name, dtype in (optional or {}).items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out
+
+
 def code_of(df: DataFrame, column: str = "scheme_code") -> Column:
     """A scheme code as bigint, whether landed as text or as a number."""
     numeric = not isinstance(df.schema[column].dataType, T.StringType)
@@ -158,9 +173,7 @@ def clean_scheme_performance(raw: DataFrame) -> DataFrame:
 
     A missing ``expense_ratio`` column is read as null, so its flag is true.
     """
-    df = normalize_text(raw)
-    if "expense_ratio" not in df.columns:
-        df = df.withColumn("expense_ratio", F.lit(None).cast("string"))
+    df = conform_columns(normalize_text(raw), optional={"expense_ratio": "string"})
     df = df.withColumn("amfi_code", code_of(df)).where(F.col("amfi_code").isNotNull())
     order = row_order(df, ["landed_at"], exclude=["amfi_code"])
     df = keep_first(df, ["amfi_code"], order)
@@ -181,10 +194,7 @@ def standardize_transactions(raw: DataFrame) -> DataFrame:
     Keeps ``landed_at`` and the normalised landed columns used for ordering.
     Missing ``kyc_status`` or ``state`` columns are read as null.
     """
-    df = normalize_text(raw)
-    for optional in ("kyc_status", "state"):
-        if optional not in df.columns:
-            df = df.withColumn(optional, F.lit(None).cast("string"))
+    df = conform_columns(normalize_text(raw), optional={"kyc_status": "string", "state": "string"})
     typed = df.select(
         "*",
         code_of(df).alias("_code"),

@@ -31,6 +31,11 @@ def type_name(dt: T.DataType) -> str:
     return "timestamp" if name == "timestamp_ntz" else name
 
 
+def preview(df: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of a dataset, for a report preview."""
+    return df.limit(rows)
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: rows, and rows beyond the first among rows equal in every column (nulls equal)."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))

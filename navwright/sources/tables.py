@@ -47,8 +47,8 @@ EXPECTED_COLUMNS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,6 +56,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A landed CSV with a header, every column as text, doubled quotes unescaped.
+
+    Columns bind by header name (no positional schema), and a value that is
+    exactly one of the common null spellings becomes null, as a typical CSV
+    reader does before any cleaning. A missing file is an error.
+    """
+    from navwright.functions.text import NULL_TOKENS
+
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    return raw.select(*[F.when(F.col(f"`{c}`").isin(*NULL_TOKENS), F.lit(None).cast("string"))
+                        .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def with_source_order(df: DataFrame) -> DataFrame:
+    """Add ``_source_order``: file, position in the file and row position, in landing order.
+
+    Keep-first on data without a landing time needs the order rows had in
+    their files; this struct orders by file path, then block start, then a
+    monotonically increasing id taken at the scan.
+    """
+    return df.withColumn("_source_order", F.struct(
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+
+
 @dataclass
 class LoadResult:
     dataset: str
@@ -71,20 +96,22 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def load_datasets(spark: SparkSession, root: str, names=RAW_DATASETS) -> list[LoadResult]:
+def load_datasets(spark: SparkSession, root: str, names=RAW_DATASETS, fmt: str = "parquet") -> list[LoadResult]:
     """Try every expected dataset; a missing or unreadable one is recorded and the rest still load.
 
-    Reading only touches file footers here, so this loop over a fixed list of
-    names runs no job per dataset.
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``,
+    read as text with a header). Reading only touches file footers or
+    headers here, so this loop over a fixed list of names runs no job per
+    dataset.
     """
     results = []
     for name in names:
-        path = table_path(root, name)
+        path = table_path(root, name, fmt)
         if not _path_exists(spark, path):
             results.append(LoadResult(name, "missing", None))
             continue
         try:
-            frame = spark.read.parquet(path)
+            frame = read_csv_dataset(spark, path) if fmt == "csv" else spark.read.parquet(path)
             frame.schema  # forces footer and schema reading
             results.append(LoadResult(name, "loaded", frame))
         except Exception as exc:  # any read failure is reported, never raised

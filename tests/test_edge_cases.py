@@ -249,3 +249,24 @@ def test_write_by_key_orders_each_key_newest_first(spark):
     assert dates == sorted(dates, reverse=True) and len(dates) == 3000
     summary = {r["amfi_code"]: tuple(r)[1:] for r in read_by_key_summary(spark, out, "amfi_code", "date").collect()}
     assert summary[2] == (2, D(2021, 5, 3), D(2021, 5, 1))
+
+
+def test_csv_reader_tokens_quotes_and_headers(spark):
+    import tempfile
+
+    from navwright.sources.tables import load_datasets, read_csv_dataset
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/house_aum.csv", "w") as fh:
+        fh.write('month,fund_house,aum_crore\n2024-01,"Axis ""Prime"" Fund",#N/A\n2024-02, Axis ,NA\n')
+    df = read_csv_dataset(spark, f"{folder}/house_aum.csv")
+    rows = [tuple(r) for r in df.select("fund_house", "aum_crore", "month").collect()]
+    assert rows == [('Axis "Prime" Fund', None, "2024-01"), (" Axis ", None, "2024-02")]
+    status = {r.dataset: r.status for r in load_datasets(spark, folder, ("house_aum", "sip_monthly"), fmt="csv")}
+    assert status == {"house_aum": "loaded", "sip_monthly": "missing"}
+
+
+def test_conform_columns_renames_and_adds(spark):
+    df = spark.createDataFrame([("1", "x")], "scheme_code string, name string")
+    out = cleaners.conform_columns(df, {"scheme_code": "amfi_code", "absent": "other"}, {"state": "string"})
+    assert out.columns == ["amfi_code", "name", "state"] and out.first()["state"] is None
