@@ -3,9 +3,15 @@
 Payload files are read as a stream with a declared schema. Each batch is
 parsed like the batch parser, valid observations (a date and a NAV above
 zero) are reduced to one row per fund and date from the latest fetch, and
-merged with the table of earlier batches under the same rule. A later
-payload replaces a day's NAV but never removes a day. Unparseable payloads
-are skipped by the parser without stopping the stream.
+merged into the table under the same rule. A later payload replaces a day's
+NAV but never removes a day. Unparseable payloads are skipped by the parser
+without stopping the stream.
+
+The table is partitioned by the month of the observation. A payload carries
+only its newest observations, so a batch touches few months; only those
+months are read, merged and replaced (dynamic partition overwrite), so the
+cost of a batch follows the batch, not the table. The merge rule is
+idempotent, so a replayed batch rewrites the same months with the same rows.
 """
 
 from __future__ import annotations
@@ -14,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from navwright.session import checkpoint_root
 from navwright.sources.payloads import PAYLOAD_TABLE_SCHEMA, parse_nav_history
 from navwright.streaming import versioned
 
-NAV = "nav"
+NAV_COLUMNS = ("amfi_code", "date", "nav", "fetched_at")
 
 
 def newest_fetch(rows: DataFrame) -> DataFrame:
@@ -31,15 +38,23 @@ def _process(spark: SparkSession, target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_nav_history(batch).where(F.col("date").isNotNull() & (F.col("nav") > 0))
         rows = newest_fetch(parsed.select(F.col("scheme_code").alias("amfi_code"), "date", "nav", "fetched_at"))
-        previous = versioned.latest_below(spark, target, NAV, batch_id)
-        if previous is not None:
-            rows = rows.unionByName(versioned.read_key(spark, target, NAV, previous))
-        versioned.write_key(newest_fetch(rows), target, NAV, batch_id)
+        rows = rows.withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
+        if versioned.exists(spark, target):
+            # A semi-join on the batch's months lets partition pruning skip every untouched month.
+            touched = rows.select("month").distinct()
+            current = spark.read.parquet(target).join(touched, "month", "left_semi").select(*NAV_COLUMNS, "month")
+            rows = rows.unionByName(current)
+        merged = newest_fetch(rows.drop("month")).withColumn("month", F.trunc("date", "month"))
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(target))
     return handle
 
 
 def start_payload_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start merging landed payload files under ``source`` into the NAV table at ``target``."""
+    checkpoint_root(spark)
     reader = spark.readStream.schema(PAYLOAD_TABLE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -50,7 +65,6 @@ def start_payload_stream(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def nav_table(spark: SparkSession, target: str) -> DataFrame:
-    keys = versioned.committed_keys(spark, target, NAV)
-    if not keys:
+    if not versioned.exists(spark, target):
         return spark.createDataFrame([], "amfi_code bigint, date date, nav double, fetched_at timestamp")
-    return versioned.read_key(spark, target, NAV, keys[-1])
+    return spark.read.parquet(target).select(*NAV_COLUMNS)
