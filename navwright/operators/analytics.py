@@ -174,10 +174,15 @@ def house_name_variants(*house_columns: DataFrame) -> DataFrame:
 
 
 def aum_share_by_house_month(aum: DataFrame) -> DataFrame:
-    """Each house's share of the month's total AUM; shares of a month add to 100."""
-    per_house = aum.groupBy("month", "fund_house").agg(exact_total(F.col("aum_crore")).alias("aum_crore"))
-    month_total = F.sum("aum_crore").over(Window.partitionBy("month"))
-    return per_house.withColumn("share_percent", F.col("aum_crore") * 100 / month_total)
+    """Each house's share of the month's total AUM; shares of a month add to 100.
+
+    Both the house sum and the month total are exact decimal sums, so the
+    share does not depend on the order rows are added in.
+    """
+    per_house = aum.groupBy("month", "fund_house").agg(F.sum(exact(F.col("aum_crore"))).alias("_exact"))
+    month_total = F.sum("_exact").over(Window.partitionBy("month")).cast("double")
+    return per_house.select("month", "fund_house", F.col("_exact").cast("double").alias("aum_crore"),
+                            (F.col("_exact").cast("double") * 100 / month_total).alias("share_percent"))
 
 
 def amount_quantiles_by_type(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -238,11 +243,19 @@ def _nav_typed_with(raw_nav: DataFrame, group: str) -> DataFrame:
     return typed.select(F.col("scheme_code"), group, to_number(F.col("nav")).alias("nav"))
 
 
+def exact_mean(c: Column) -> Column:
+    """Mean as the exact decimal sum, taken to double, divided by the count: one rounding, order-free.
+
+    Null when no value is present.
+    """
+    return F.try_divide(exact_total(c), F.count(c).cast("double"))
+
+
 def scheme_type_summary(raw_nav: DataFrame) -> DataFrame:
     typed = _nav_typed_with(raw_nav, "scheme_type").where(F.col("scheme_type").isNotNull())
     return typed.groupBy("scheme_type").agg(
         F.count_distinct("scheme_code").alias("scheme_count"), F.count("nav").alias("nav_records"),
-        F.avg(exact(F.col("nav"))).cast("double").alias("avg_nav"))
+        exact_mean(F.col("nav")).alias("avg_nav"))
 
 
 def scheme_category_summary(raw_nav: DataFrame) -> DataFrame:
@@ -250,7 +263,7 @@ def scheme_category_summary(raw_nav: DataFrame) -> DataFrame:
     agg = typed.groupBy("scheme_category").agg(
         F.count_distinct("scheme_code").alias("scheme_count"), F.count("nav").alias("nav_records"),
         F.min("nav").alias("min_nav"), F.max("nav").alias("max_nav"),
-        F.avg(exact(F.col("nav"))).cast("double").alias("avg_nav"))
+        exact_mean(F.col("nav")).alias("avg_nav"))
     return agg.orderBy(F.col("scheme_count").desc(), "scheme_category")
 
 

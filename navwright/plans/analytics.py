@@ -277,8 +277,9 @@ SELECT fund_house AS fund_house_variant, canonical, rows FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)"""
 
 AUM_SHARE_BY_HOUSE_MONTH_SQL = q.with_ctes(q.CLEAN_AUM_CTE) + f""",
-h AS (SELECT month, fund_house, CAST(sum({q.exact('aum_crore')}) AS DOUBLE) AS aum_crore FROM clean_aum GROUP BY 1, 2)
-SELECT month, fund_house, aum_crore, aum_crore * 100 / sum(aum_crore) OVER (PARTITION BY month) AS share_percent
+h AS (SELECT month, fund_house, sum({q.exact('aum_crore')}) AS exact_aum FROM clean_aum GROUP BY 1, 2)
+SELECT month, fund_house, CAST(exact_aum AS DOUBLE) AS aum_crore,
+       CAST(exact_aum AS DOUBLE) * 100 / CAST(sum(exact_aum) OVER (PARTITION BY month) AS DOUBLE) AS share_percent
 FROM h"""
 
 NET_INFLOW_CHECK_SQL = q.with_ctes(q.CLEAN_CATEGORY_INFLOWS_CTE) + """
@@ -320,12 +321,12 @@ WHERE {q.norm('scheme_category')} IS NOT NULL ORDER BY 1"""
 
 SCHEME_TYPE_SUMMARY_SQL = q.with_ctes(q.NAV_TYPED_CTE) + f"""
 SELECT scheme_type, count(DISTINCT amfi_code) AS scheme_count, count(nav) AS nav_records,
-       avg({q.exact('nav')}) AS avg_nav
+       CAST(sum({q.exact('nav')}) AS DOUBLE) / count(nav) AS avg_nav
 FROM nav_typed WHERE scheme_type IS NOT NULL GROUP BY 1"""
 
 SCHEME_CATEGORY_SUMMARY_SQL = q.with_ctes(q.NAV_TYPED_CTE) + f"""
 SELECT scheme_category, count(DISTINCT amfi_code) AS scheme_count, count(nav) AS nav_records, min(nav) AS min_nav,
-       max(nav) AS max_nav, avg({q.exact('nav')}) AS avg_nav
+       max(nav) AS max_nav, CAST(sum({q.exact('nav')}) AS DOUBLE) / count(nav) AS avg_nav
 FROM nav_typed WHERE scheme_category IS NOT NULL GROUP BY 1 ORDER BY scheme_count DESC, scheme_category"""
 
 NAV_QUALITY_REPORT_SQL = q.with_ctes(q.NAV_TYPED_CTE) + """
