@@ -145,7 +145,7 @@ def parse_nav_feed(spark: SparkSession, root: str) -> DataFrame:
     return _parse_feed(read_table(spark, root, "nav_feed"))
 
 
-# ---- DuckDB reference statements ------------------------------------------------------------------------------
+# ---- DuckDB cross-check statements ------------------------------------------------------------------------------
 
 _VALID_NAV = "amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0"
 

@@ -75,7 +75,7 @@ def profile_raw_datasets(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
-# ---- DuckDB reference statements ------------------------------------------------------------------------------
+# ---- DuckDB cross-check statements ------------------------------------------------------------------------------
 
 def _group_all(name: str) -> str:
     return ", ".join(EXPECTED_COLUMNS[name])

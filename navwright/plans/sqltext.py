@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference statements of each job.
+"""DuckDB SQL building blocks for the cross-check statements of each job.
 
 Every job in ``navwright.plans`` that has a fixed answer carries a DuckDB
 statement over the landed tables (registered as views under their dataset

@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark job with its DuckDB reference statement."""
+"""Helpers for comparing a Spark job with its DuckDB cross-check statement."""
 
 from __future__ import annotations
 

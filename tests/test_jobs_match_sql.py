@@ -1,4 +1,4 @@
-"""Every job with a fixed answer matches its DuckDB reference statement on real and odd tables."""
+"""Every job with a fixed answer matches its DuckDB cross-check statement on real and odd tables."""
 
 import pytest
 
