@@ -184,10 +184,6 @@ def clean_scheme_performance(raw: DataFrame) -> DataFrame:
     })
 
 
-TRANSACTION_COLUMNS = ("transaction_id", "investor_id", "amfi_code", "transaction_type", "transaction_date",
-                       "amount", "kyc_status", "state")
-
-
 def standardize_transactions(raw: DataFrame) -> DataFrame:
     """Transactions typed and standardised, with a ``_valid`` flag, before deduplication.
 

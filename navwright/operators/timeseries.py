@@ -87,12 +87,6 @@ def latest_rows(df: DataFrame, key: str, ordering: Column, columns: Sequence[str
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def first_rows(df: DataFrame, key: str, ordering: Column, columns: Sequence[str]) -> DataFrame:
-    """The whole row with the smallest ``ordering`` per key."""
-    best = df.groupBy(key).agg(F.min_by(F.struct(*columns), ordering).alias("_row"))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
-
-
 def latest_nav_snapshot(raw: DataFrame) -> DataFrame:
     """Each fund's newest landed row from the raw history, nothing deduplicated or filtered.
 

@@ -52,11 +52,6 @@ def dmony_date(c: str) -> str:
             f"THEN CAST(try_strptime({c}, '%d-%b-%Y') AS DATE) END)")
 
 
-def round2(x: str) -> str:
-    """Half away from zero on the shortest decimal text of a double."""
-    return f"CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE)"
-
-
 def pct_change(new: str, old: str) -> str:
     """Exact percent change rounded half away from zero, by integer arithmetic in millionths."""
     n = f"CAST(round(CAST({new} AS DOUBLE) * 1000000) AS HUGEINT)"

@@ -9,7 +9,6 @@ executor and never land on a machine-local disk.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +57,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
-
-def fresh_work_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the shared checkpoint folder for one run of a job."""
-    return work_path(spark, "navwright", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from navwright.functions import strip_outer, to_day_monthname_year, to_number
 
@@ -18,13 +17,6 @@ FEED_FIELDS = ("scheme_code", "isin_growth_or_div_payout", "isin_div_reinvestmen
                "net_asset_value", "date")
 HEADER_FIRST_FIELD = "Scheme Code"
 
-# Columns of a landed feed-lines table.
-FEED_LINES_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
 
 def parse_nav_feed(lines: DataFrame) -> DataFrame:
     """Records of ``(file_name, line_no, line)`` rows; every field stripped, NAV and date typed.

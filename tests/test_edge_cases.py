@@ -270,3 +270,16 @@ def test_conform_columns_renames_and_adds(spark):
     df = spark.createDataFrame([("1", "x")], "scheme_code string, name string")
     out = cleaners.conform_columns(df, {"scheme_code": "amfi_code", "absent": "other"}, {"state": "string"})
     assert out.columns == ["amfi_code", "name", "state"] and out.first()["state"] is None
+
+
+def test_source_order_and_preview(spark):
+    import tempfile
+
+    from navwright.operators.quality import preview
+    from navwright.sources.tables import with_source_order
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(i,) for i in range(20)], "v int").coalesce(1).write.parquet(f"{folder}/t")
+    ordered = with_source_order(spark.read.parquet(f"{folder}/t")).orderBy("_source_order")
+    assert [r["v"] for r in ordered.collect()] == list(range(20))
+    assert preview(ordered).count() == 5
