@@ -9,6 +9,7 @@ from navwright.functions.coerce import (
     to_month,
     to_day_month_year,
     to_day_monthname_year,
+    to_date_formats,
 )
 from navwright.functions.dates import date_key, month_start, full_month_name
 from navwright.functions.numeric import exact, exact_sum, round_half_away, rounded_percent_change
@@ -25,6 +26,7 @@ __all__ = [
     "to_month",
     "to_day_month_year",
     "to_day_monthname_year",
+    "to_date_formats",
     "date_key",
     "month_start",
     "full_month_name",

@@ -61,3 +61,8 @@ def to_day_month_year(c: Column) -> Column:
 def to_day_monthname_year(c: Column) -> Column:
     """``dd-MMM-yyyy`` with an English month abbreviation such as ``Jan``, else null."""
     return F.when(c.rlike(DAY_MONTHNAME_YEAR), F.try_to_date(c, "dd-MMM-yyyy"))
+
+
+def to_date_formats(c: Column, formats: list[str]) -> Column:
+    """The first of ``formats`` (Spark datetime patterns) that reads the text as a date, else null."""
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])

@@ -20,7 +20,7 @@ from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, build_star
 from navwright.session import checkpoint_root, work_path
 from navwright.sources.feed import feed_nav_records, parse_nav_feed
-from navwright.sources.sinks import write_csv, write_table
+from navwright.sources.sinks import STAR_LOAD_ORDER, write_csv, write_star, write_table
 from navwright.sources.tables import read_table
 
 STAGING_TABLES = (
@@ -35,7 +35,7 @@ STAGING_TABLES = (
     ("clean_09_holdings", "holdings"),
     ("clean_10_benchmark", "benchmarks"),
 )
-STAR_ORDER = ("dim_fund", "dim_date", "fact_nav", "fact_transactions", "fact_performance", "fact_aum")
+STAR_ORDER = STAR_LOAD_ORDER
 
 RECONCILE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -72,8 +72,7 @@ def clean_and_load_star(spark: SparkSession, root: str, out: str | None = None,
         failing = report.where("violations > 0").collect()
         if failing:
             raise ValueError(f"star constraints violated, nothing loaded: {[tuple(r) for r in failing]}")
-    for name in STAR_ORDER:
-        write_table(star[name], f"{out}/star/{name}")
+    write_star(star, out)
 
     counts = []
     meta = [(t, source_rows[t], None) for t, _ in STAGING_TABLES] + [(n, None, "INFO") for n in STAR_ORDER]

@@ -43,3 +43,27 @@ def read_by_key_summary(spark: SparkSession, path: str, key: str, date: str) ->
     back = spark.read.parquet(path)
     return back.groupBy(F.col(key).cast("bigint").alias(key)).agg(
         F.count(F.lit(1)).alias("rows_written"), F.max(date).alias("newest_date"), F.min(date).alias("oldest_date"))
+
+
+# Star tables in load order: dimensions before facts.
+STAR_LOAD_ORDER = ("dim_fund", "dim_date", "fact_nav", "fact_transactions", "fact_performance", "fact_aum")
+
+
+def write_star(star: dict[str, DataFrame], root: str) -> list[str]:
+    """Full refresh of the star tables under ``root/star``, dimensions first; returns the paths written."""
+    paths = []
+    for name in STAR_LOAD_ORDER:
+        write_table(star[name], f"{root}/star/{name}")
+        paths.append(f"{root}/star/{name}")
+    return paths
+
+
+def write_staging(cleaned: dict[str, DataFrame], root: str, with_csv: bool = True) -> dict[str, str]:
+    """Replace each staging table (Parquet, and CSV with a header when asked); returns name to path."""
+    paths = {}
+    for name, df in cleaned.items():
+        write_table(df, f"{root}/staging/{name}")
+        if with_csv:
+            write_csv(df, f"{root}/csv/{name}")
+        paths[name] = f"{root}/staging/{name}"
+    return paths

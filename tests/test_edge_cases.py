@@ -283,3 +283,11 @@ def test_source_order_and_preview(spark):
     ordered = with_source_order(spark.read.parquet(f"{folder}/t")).orderBy("_source_order")
     assert [r["v"] for r in ordered.collect()] == list(range(20))
     assert preview(ordered).count() == 5
+
+
+def test_date_formats_first_match(spark):
+    from navwright.functions import to_date_formats
+
+    df = spark.createDataFrame([("2024-03-05",), ("05-03-2024",), ("05-Mar-2024",), ("junk",)], "v string")
+    got = values(df.select(to_date_formats(F.col("v"), ["yyyy-MM-dd", "dd-MM-yyyy", "dd-MMM-yyyy"])), 0)
+    assert got == [D(2024, 3, 5)] * 3 + [None]
