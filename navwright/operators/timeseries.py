@@ -54,6 +54,11 @@ def fill_daily(observed: DataFrame, key: str = "amfi_code", date: str = "date",
     return exploded.select(date, key, *carry, value, (F.col(date) != F.col("_observed")).alias(flag))
 
 
+def nav_keep_order() -> list[Column]:
+    """Which landed row of a fund-day is kept: earliest landed, then smallest NAV, then the smallest row."""
+    return [F.col("landed_at").asc(), F.col("nav").asc()] + [F.col(c).asc_nulls_last() for c in NAV_METADATA]
+
+
 def observed_nav(raw: DataFrame) -> DataFrame:
     """Valid NAV rows, one per fund and date: earliest landed, ties to the smallest NAV."""
     typed = valid_nav_rows(raw)
@@ -62,7 +67,7 @@ def observed_nav(raw: DataFrame) -> DataFrame:
             typed = typed.withColumn(c, F.lit(None).cast("string"))
     flagged = typed.withColumn("_valid", F.col("amfi_code").isNotNull() & F.col("date").isNotNull()
                                & F.coalesce(F.col("nav") > 0, F.lit(False)))
-    return keep_first(flagged, ["amfi_code", "date"], [F.col("landed_at").asc(), F.col("nav").asc()], valid="_valid")
+    return keep_first(flagged, ["amfi_code", "date"], nav_keep_order(), valid="_valid")
 
 
 def history_bounds(raw: DataFrame) -> DataFrame:
@@ -81,27 +86,24 @@ def clean_nav_history(raw: DataFrame) -> DataFrame:
     return fill_daily(observed_nav(raw).drop("landed_at"))
 
 
-def latest_rows(df: DataFrame, key: str, ordering: Column, columns: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``ordering`` per key, as one aggregate with map-side combine."""
-    best = df.groupBy(key).agg(F.max_by(F.struct(*columns), ordering).alias("_row"))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
-
-
 def latest_nav_snapshot(raw: DataFrame) -> DataFrame:
     """Each fund's newest landed row from the raw history, nothing deduplicated or filtered.
 
     Null dates rank below every date; among rows of the latest date the
-    earliest landed wins, then the smallest NAV, nulls last. A null NAV is kept.
+    earliest landed wins, then the smallest NAV, nulls last, then the
+    smallest row. A null NAV is kept. One grouped ``min_by`` over a sort key
+    that puts the wanted row first, so partial aggregation applies.
     """
     typed = valid_nav_rows(raw)
-    ordering = F.struct(
-        F.col("date").isNotNull(), F.col("date"),
-        -F.unix_micros(F.col("landed_at").cast("timestamp")),
-        F.col("nav").isNotNull(), -F.col("nav"),
-    )
-    # max_by skips null orderings; the struct is never null, and its first field ranks null dates lowest.
     cols = ["scheme_label", "scheme_name", "fund_house", "scheme_type", "scheme_category", "date", "nav"]
-    return latest_rows(typed, "amfi_code", ordering, cols)
+    key = F.struct(
+        F.col("date").isNull(), -F.unix_date(F.col("date")),
+        F.col("landed_at"),
+        F.col("nav").isNull(), F.col("nav"),
+        *[x for c in NAV_METADATA for x in (F.col(c).isNull(), F.col(c))],
+    )
+    best = typed.groupBy("amfi_code").agg(F.min_by(F.struct(*cols), key).alias("_row"))
+    return best.select("amfi_code", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def cumulative_return(latest: Column, base: Column) -> Column:

@@ -309,7 +309,9 @@ FROM (SELECT DISTINCT {q.norm('scheme_category')} AS scheme_category FROM scheme
 LATEST_NAV_SNAPSHOT_SQL = q.with_ctes(q.NAV_TYPED_CTE) + """
 SELECT amfi_code, scheme_label, scheme_name, fund_house, scheme_type, scheme_category, date, nav FROM (
   SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY date DESC NULLS LAST, landed_at ASC,
-                               nav ASC NULLS LAST) AS rn FROM nav_typed) WHERE rn = 1"""
+                               nav ASC NULLS LAST, scheme_label ASC NULLS LAST, scheme_name ASC NULLS LAST,
+                               fund_house ASC NULLS LAST, scheme_type ASC NULLS LAST,
+                               scheme_category ASC NULLS LAST) AS rn FROM nav_typed) WHERE rn = 1"""
 
 FUND_HOUSE_COUNTS_SQL = q.with_ctes(q.CLEAN_FUND_MASTER_CTE) + """
 SELECT split_part(scheme_name, ' ', 1) AS fund_house, count(*) AS scheme_count FROM clean_fund_master

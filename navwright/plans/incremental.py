@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navwright.operators.dedup import keep_first
-from navwright.operators.timeseries import NAV_HISTORY_COLUMNS, fill_daily, observed_nav
+from navwright.operators.timeseries import NAV_HISTORY_COLUMNS, fill_daily, nav_keep_order, observed_nav
 from navwright.streaming import versioned
 
 OBSERVED = "observed"
@@ -68,7 +68,7 @@ def merge_landed_nav(spark: SparkSession, nav_rows: DataFrame, target: str, up_t
         prev_obs = versioned.read_key(spark, target, OBSERVED, run)
         prev_hist = versioned.read_key(spark, target, HISTORY, run)
         touched = prev_obs.join(affected, "amfi_code", "left_semi").unionByName(incoming)
-        merged = keep_first(touched, ["amfi_code", "date"], [F.col("landed_at").asc(), F.col("nav").asc()])
+        merged = keep_first(touched, ["amfi_code", "date"], nav_keep_order())
         observed = prev_obs.join(affected, "amfi_code", "left_anti").unionByName(merged)
         history = prev_hist.join(affected, "amfi_code", "left_anti").unionByName(
             fill_daily(merged.drop("landed_at")).select(*NAV_HISTORY_COLUMNS))

@@ -116,7 +116,8 @@ nav_typed AS (
 CLEAN_NAV_HISTORY_CTE = NAV_TYPED_CTE + f""",
 nav_kept AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY landed_at, nav) AS rn
+    SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY landed_at, nav,
+                                 {order_rest(NAV_META)}) AS rn
     FROM nav_typed WHERE amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0) WHERE rn = 1),
 nav_spans AS (
   SELECT amfi_code, date AS observed, nav,
