@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navwright.functions import date_key, full_month_name
@@ -42,11 +42,21 @@ def dim_date(nav: DataFrame, transactions: DataFrame, aum: DataFrame) -> DataFra
 
 
 def fact_nav(nav: DataFrame) -> DataFrame:
-    """One row per cleaned NAV day; ``nav_id`` numbers rows in (amfi_code, date) order."""
-    base = nav.select("amfi_code", date_key(F.col("date")).alias("date_key"), "nav",
-                      F.col("nav_filled_flag").cast("int").alias("nav_filled_flag"))
-    return with_dense_id(base, "nav_id", ["amfi_code", "date_key"]).select(
-        "nav_id", "amfi_code", "date_key", "nav", "nav_filled_flag")
+    """One row per cleaned NAV day; ``nav_id`` numbers rows in (amfi_code, date) order.
+
+    The cleaned history holds exactly one row per calendar day between each
+    fund's first and last date, so a row's id is the number of rows of funds
+    with smaller codes, plus its days since the fund's first date, plus one.
+    That needs only a per-fund count (one row per fund, small whatever the
+    history's length) instead of a sort of the whole fact.
+    """
+    per_fund = nav.groupBy("amfi_code").agg(F.count(F.lit(1)).alias("_days"), F.min("date").alias("_first"))
+    before = F.sum("_days").over(Window.orderBy("amfi_code").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_fund.select("amfi_code", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    numbered = nav.join(offsets, "amfi_code").withColumn(
+        "nav_id", (F.col("_offset") + F.datediff(F.col("date"), F.col("_first")) + 1).cast("bigint"))
+    return numbered.select("nav_id", "amfi_code", date_key(F.col("date")).alias("date_key"), "nav",
+                           F.col("nav_filled_flag").cast("int").alias("nav_filled_flag"))
 
 
 def fact_transactions(transactions: DataFrame) -> DataFrame:
