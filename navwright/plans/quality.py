@@ -45,16 +45,19 @@ def key_coverage(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
     """Violations per star rule, written as a report; ``strict`` raises when any count is above zero.
 
-    Each star table feeds several rules, so it is persisted for the run (a
-    lost block is recomputed from its lineage) and released once the report
-    is written.
+    The cleaned inputs feed several star tables and each star table feeds
+    several rules, so both are persisted for the run (a lost block is
+    recomputed from its lineage) and released once the report is written.
     """
-    star = {name: df.persist() for name, df in build_star(CleanInputs(spark, root)).items()}
+    inputs = CleanInputs(spark, root)
+    cleaned = {name: getattr(inputs, name).persist() for name in ("funds", "nav", "transactions", "aum", "performance")}
+    inputs.use(**cleaned)
+    star = {name: df.persist() for name, df in build_star(inputs).items()}
     out = out or work_path(spark, "navwright", "reports", "constraint_violations")
     try:
         write_table(quality.check_constraints(star), out)
     finally:
-        for df in star.values():
+        for df in [*star.values(), *cleaned.values()]:
             df.unpersist()
     report = spark.read.parquet(out)
     if strict:
