@@ -170,7 +170,7 @@ NOT_NULL = {
 }
 
 
-def _checks(table: str) -> dict[str, Column]:
+def _value_checks(table: str) -> dict[str, Column]:
     """Value checks per table; a null passes."""
     if table == "fact_nav":
         return {"nav": ~(F.col("nav") > 0)}
@@ -194,7 +194,7 @@ def check_constraints(star: Mapping[str, DataFrame]) -> DataFrame:
         counts += [F.struct(F.lit(f"not_null:{c}").alias("rule"), F.count_if(F.col(c).isNull()).alias("violations"))
                    for c in NOT_NULL.get(table, ())]
         counts += [F.struct(F.lit(f"check:{c}").alias("rule"), F.count_if(F.coalesce(bad, F.lit(False))).alias(
-            "violations")) for c, bad in _checks(table).items()]
+            "violations")) for c, bad in _value_checks(table).items()]
         parts.append(df.agg(F.array(*counts).alias("_r")).select(F.lit(table).alias("table_name"), F.inline("_r")))
         for column, ref_table, ref_column in FOREIGN_KEYS.get(table, ()):
             ref = star[ref_table].select(F.col(ref_column).alias(column)).distinct()
