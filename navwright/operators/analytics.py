@@ -286,3 +286,21 @@ def gap_fill_summary(nav_history: DataFrame) -> DataFrame:
         F.count_if(~F.col("nav_filled_flag")).alias("observed_days"),
         F.count_if(F.col("nav_filled_flag")).alias("filled_days"))
 
+
+
+def nav_gap_runs(nav_history: DataFrame, min_days: int = 5) -> DataFrame:
+    """Runs of consecutive gap-filled days per fund that last at least ``min_days`` days.
+
+    Every observed day is followed by exactly the filled days up to the
+    fund's next observation, so runs come from one ``lead`` over a fund's
+    observed days (at most one row per calendar day). Weekends and single
+    holidays give runs of two to four days; longer runs point at a feed
+    that stopped landing.
+    """
+    observed = nav_history.where(~F.col("nav_filled_flag")).select("amfi_code", "date")
+    nxt = F.lead("date").over(Window.partitionBy("amfi_code").orderBy("date"))
+    spans = observed.withColumn("_next", nxt).where(F.col("_next").isNotNull())
+    runs = spans.select("amfi_code", F.date_add("date", 1).alias("gap_start"),
+                        F.date_sub("_next", 1).alias("gap_end"),
+                        (F.datediff("_next", "date") - 1).alias("gap_days"))
+    return runs.where(F.col("gap_days") >= min_days)

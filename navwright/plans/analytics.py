@@ -141,6 +141,11 @@ def gap_fill_summary(spark: SparkSession, root: str) -> DataFrame:
     return a.gap_fill_summary(CleanInputs(spark, root).nav)
 
 
+def nav_gap_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-filled runs of five days or more per fund in the cleaned NAV history."""
+    return a.nav_gap_runs(CleanInputs(spark, root).nav)
+
+
 def parse_nav_feed(spark: SparkSession, root: str) -> DataFrame:
     return _parse_feed(read_table(spark, root, "nav_feed"))
 
@@ -342,3 +347,10 @@ SELECT amfi_code, min(date) AS first_date, max(date) AS last_date,
        count(*) FILTER (WHERE NOT nav_filled_flag) AS observed_days, count(*) FILTER (WHERE nav_filled_flag) AS filled_days
 FROM clean_nav_history GROUP BY 1"""
 
+
+NAV_GAP_RUNS_SQL = q.with_ctes(q.CLEAN_NAV_HISTORY_CTE) + """,
+obs AS (SELECT amfi_code, date, lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS next_date
+        FROM clean_nav_history WHERE NOT nav_filled_flag)
+SELECT amfi_code, CAST(date + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(next_date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(datediff('day', date, next_date) - 1 AS INTEGER) AS gap_days
+FROM obs WHERE next_date IS NOT NULL AND datediff('day', date, next_date) - 1 >= 5"""

@@ -291,3 +291,12 @@ def test_date_formats_first_match(spark):
     df = spark.createDataFrame([("2024-03-05",), ("05-03-2024",), ("05-Mar-2024",), ("junk",)], "v string")
     got = values(df.select(to_date_formats(F.col("v"), ["yyyy-MM-dd", "dd-MM-yyyy", "dd-MMM-yyyy"])), 0)
     assert got == [D(2024, 3, 5)] * 3 + [None]
+
+
+def test_nav_gap_runs_counts_filled_days(spark):
+    t0 = T(2024, 1, 1)
+    rows = [(1, None, None, None, None, None, d, "10", t0) for d in ("2024-01-05", "2024-01-08", "2024-01-20")]
+    history = clean_nav_history(nav_rows(spark, rows))
+    runs = [tuple(r) for r in analytics.nav_gap_runs(history).collect()]
+    # Friday to Monday leaves two filled days (too short); Monday to the 20th leaves eleven.
+    assert runs == [(1, D(2024, 1, 9), D(2024, 1, 19), 11)]

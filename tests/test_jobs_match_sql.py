@@ -61,6 +61,7 @@ PAIRS = {
     "scheme_category_summary": (analytics.scheme_category_summary, analytics.SCHEME_CATEGORY_SUMMARY_SQL),
     "nav_quality_report": (analytics.nav_quality_report, analytics.NAV_QUALITY_REPORT_SQL),
     "gap_fill_summary": (analytics.gap_fill_summary, analytics.GAP_FILL_SUMMARY_SQL),
+    "nav_gap_runs": (analytics.nav_gap_runs, analytics.NAV_GAP_RUNS_SQL),
     "parse_nav_history": (ingest.parse_nav_history, ingest.PARSE_NAV_HISTORY_SQL),
     "parse_fund_master_payloads": (ingest.parse_fund_master_payloads, ingest.PARSE_FUND_MASTER_PAYLOADS_SQL),
     "write_nav_by_fund": (ingest.write_nav_by_fund, ingest.WRITE_NAV_BY_FUND_SQL),
