@@ -46,20 +46,23 @@ def check_constraints(spark: SparkSession, root: str, strict: bool = False, out:
     """Violations per star rule, written as a report; ``strict`` raises when any count is above zero.
 
     The cleaned inputs feed several star tables and each star table feeds
-    several rules, so both are persisted for the run (a lost block is
-    recomputed from its lineage) and released once the report is written.
+    several rules, so both are written once under the work folder and read
+    back: nothing is computed twice, a lost executor loses nothing, and the
+    tables read back are split by their files rather than by a cached plan's
+    shuffle partitions.
     """
+    out = out or work_path(spark, "navwright", "reports", "constraint_check")
     inputs = CleanInputs(spark, root)
-    cleaned = {name: getattr(inputs, name).persist() for name in ("funds", "nav", "transactions", "aum", "performance")}
-    inputs.use(**cleaned)
-    star = {name: df.persist() for name, df in build_star(inputs).items()}
-    out = out or work_path(spark, "navwright", "reports", "constraint_violations")
-    try:
-        write_table(quality.check_constraints(star), out)
-    finally:
-        for df in [*star.values(), *cleaned.values()]:
-            df.unpersist()
-    report = spark.read.parquet(out)
+    cleaned = {}
+    for name in ("funds", "nav", "transactions", "aum", "performance"):
+        write_table(getattr(inputs, name), f"{out}/cleaned/{name}")
+        cleaned[name] = spark.read.parquet(f"{out}/cleaned/{name}")
+    star = {}
+    for name, df in build_star(CleanInputs(spark, root).use(**cleaned)).items():
+        write_table(df, f"{out}/star/{name}")
+        star[name] = spark.read.parquet(f"{out}/star/{name}")
+    write_table(quality.check_constraints(star), f"{out}/violations")
+    report = spark.read.parquet(f"{out}/violations")
     if strict:
         failing = report.where("violations > 0").collect()
         if failing:
