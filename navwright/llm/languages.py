@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navwright.llm.shingling import SEPARATORS, slices
-from navwright.llm.tables import id_remainder, read_corpus
+from navwright.llm.tables import id_remainder, read_corpus, small_batches
 
 #: The n-gram tables are fitted on at most this many documents of each language.
 LEARNT_ROWS = 1500
@@ -121,7 +121,7 @@ def predict(docs: DataFrame, languages: Languages) -> DataFrame:
     """
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1)
             for row, end, data, bounds in slices(pc.utf8_lower(texts)):
                 names, scores, found = [], [], []

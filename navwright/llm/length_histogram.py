@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import read_corpus
+from navwright.llm.tables import read_corpus, small_batches
 from navwright.llm.tokens import Encoder, tokenizer_folder
 
 #: Lengths are summed in blocks of this many, and blocks among themselves.
@@ -26,7 +26,7 @@ def encoded_lengths(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(folder)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([len(encoder.ids(t.as_py())) for t in batch.column(0)], pa.int64())], ["tokens"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navwright.llm.shingling import mix, shingle_hashes, shingle_sets, slices, word_hashes
-from navwright.llm.tables import broadcast_if_small, components, read_corpus, stored
+from navwright.llm.tables import broadcast_if_small, components, read_corpus, small_batches, stored
 
 #: A pair at the least similarity of 0.8 shares one of 32 bands of 5 values except once in 300,000.
 BANDS = 32
@@ -45,7 +45,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = mix(np.arange(1, BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, end, data, bounds in slices(batch.column(1)):
                 runs, offsets = shingle_hashes(*word_hashes(data, bounds), width)
                 sets = [np.unique(runs[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = broadcast_if_small(stored(members.select("node").distinct(), "bucket-nodes"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 

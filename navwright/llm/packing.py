@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import read_corpus, stored
+from navwright.llm.tables import read_corpus, small_batches, stored
 from navwright.llm.tokens import Encoder, tokenizer_folder
 
 END_OF_DOCUMENT = 2
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, folder: str | None =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(folder)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.ids(text.as_py())

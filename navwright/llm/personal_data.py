@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import read_corpus
+from navwright.llm.tables import read_corpus, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words in the longest span that the random field considers.
@@ -188,7 +188,7 @@ def learn(docs: DataFrame, rows: int = LEARNT_ROWS, runs: int = 600) -> np.ndarr
     """Fit on candidates of at most ``rows`` documents with digits or at signs, in the order of a hash of their ids."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for text in batch.column(0).to_pylist():
                 known = {(s, e): k for k, s, e in pattern_spans(text)}
@@ -250,7 +250,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, digests, spans = [], [], []
             for text in batch.column(1):
                 certain, every = personal_spans(text.as_py(), weights)
@@ -281,7 +281,7 @@ def mask_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         return pa.array(out, pa.string())
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             k = batch.schema.get_field_index("text")
             yield batch.set_column(k, "text", mask(batch.column(k)))
 

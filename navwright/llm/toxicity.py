@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import id_remainder, read_corpus
+from navwright.llm.tables import id_remainder, read_corpus, small_batches
 
 #: The label model and the classifier are fitted on at most this many labelled documents of each class.
 LABELLED_ROWS = 6000
@@ -101,11 +101,11 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     taken = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("labelled_id")).limit(LABELLED_ROWS) for k in (0, 1)]
     sample = docs.select("doc_id", "text").join(
         F.broadcast(taken[0].unionByName(taken[1])), F.col("doc_id") == F.col("labelled_id")).select(
-        "text", F.col("toxic").cast("int").alias("toxic")).repartition(8).persist()
+        "text", F.col("toxic").cast("int").alias("toxic")).repartition(64).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, toxic in zip(*batch.to_pydict().values()):
                 seen[toxic].update(features(text))
         names = list(seen[1])
@@ -125,7 +125,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     names = {r["feature"]: k for k, r in enumerate(mined.select("feature").collect())}
 
     def fired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([sorted(names[f] for f in features(t, names.keys()))
                                             for t in batch.column(0).to_pylist()], pa.list_(pa.int32()))], ["toxic", "found"])
@@ -147,7 +147,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """``doc_id`` and ``score`` of every row of ``docs``, from its whole text alone."""
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([classifier.score(t.as_py()) for t in batch.column(1)], pa.float64())],
                 ["doc_id", "score"])
@@ -159,7 +159,7 @@ def without_toxic(docs: DataFrame, classifier: Classifier, threshold: float = TH
     """The rows of ``docs`` whose score is below ``threshold``, with all their columns."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(batch.schema.get_field_index("text"))
             yield batch.filter(pa.array([classifier.score(t.as_py()) < threshold for t in texts], pa.bool_()))
 
