@@ -10,6 +10,7 @@ scores every document.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -74,20 +75,43 @@ def label_model(votes: np.ndarray, given: np.ndarray, share: float, steps: int =
     return posterior
 
 
-def _linear_classifier(rows: list[list[int]], target: np.ndarray, weight: np.ndarray, n: int) -> tuple[np.ndarray, float]:
+def _linear_classifier(rows: list[list[int]], target: np.ndarray, n: int) -> tuple[np.ndarray, float]:
     """Logistic regression on sets of feature numbers, by gradient steps scaled to each feature."""
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.array([k for r in rows for k in r], np.int64)
-    scale = np.bincount(column, weight[row], n) / 4 + 1
-    weights, intercept = np.zeros(n), float(np.log(max(weight @ target, 1e-6) / max(weight @ (1 - target), 1e-6)))
+    scale = np.bincount(column, minlength=n) / 4 + 0.5
+    weights, intercept = np.zeros(n), float(np.log(max(target.sum(), 1e-6) / max((1 - target).sum(), 1e-6)))
     for _ in range(1000):
         logit = intercept + np.bincount(row, weights[column], len(rows))
-        wrong = weight * (target - 1 / (1 + np.exp(-np.clip(logit, -30, 30))))
-        weights += 0.3 * (np.bincount(column, wrong[row], n) - 0.05 * weights) / scale
-        intercept += wrong.sum() / weight.sum()
+        wrong = target - 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        weights += 0.3 * (np.bincount(column, wrong[row], n) - 0.02 * weights) / scale
+        intercept += wrong.mean()
     return weights, intercept
 
 
+def _mined(sample: DataFrame, totals: dict[int, int]) -> list[str]:
+    """The features that stand out in toxic documents of the ``sample``, strongest first."""
+
+    def counts(toxic: int, known: set[str] | None) -> dict[str, int]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = Counter()
+            for batch in small_batches(batches):
+                for text in batch.column(0):
+                    seen.update(features(text.as_py(), known))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
+                                             ["feature", "n"])
+
+        rows = sample.where(F.col("toxic") == toxic).select("text").mapInArrow(count, "feature string, n long")
+        found = rows.groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= (3 if toxic else 1)).toPandas()
+        return dict(zip(found["feature"], found["n"].tolist()))
+
+    bad = counts(1, None)
+    good = counts(0, set(bad))
+    strength = {f: math.sqrt(n) * math.log((n + 0.5) / (totals[1] + 1) * (totals[0] + 1) / (good.get(f, 0) + 0.5))
+                for f, n in bad.items()}
+    return sorted((f for f, x in strength.items() if x > 4), key=lambda f: (-strength[f], f))[:FEATURES]
+
+
 def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     """Fit on documents with a 0/1 ``toxic`` label for which ``usable`` holds.
 
@@ -97,32 +121,16 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("labelled_id")).agg(
         F.max("toxic").alias("toxic"))
-    counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     taken = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("labelled_id")).limit(LABELLED_ROWS) for k in (0, 1)]
     sample = docs.select("doc_id", "text").join(
         F.broadcast(taken[0].unionByName(taken[1])), F.col("doc_id") == F.col("labelled_id")).select(
         "text", F.col("toxic").cast("int").alias("toxic")).repartition(64).persist()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
-        for batch in small_batches(batches):
-            for text, toxic in zip(*batch.to_pydict().values()):
-                seen[toxic].update(features(text))
-        names = list(seen[1])
-        for k in range(0, len(names), 50_000):
-            part = names[k:k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([seen[1][f] for f in part], pa.int64()),
-                                              pa.array([seen[0][f] for f in part], pa.int64())], ["feature", "toxic", "clean"])
-
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
         sample.unpersist()
         return Classifier(dict.fromkeys(INSULTS, 4.0), -4.0)
-    odds = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1))
-    mined = sample.mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 3").withColumn(
-        "strength", odds * F.sqrt("toxic")).where("strength > 4").orderBy(F.desc("strength"), "feature").limit(FEATURES)
-    names = {r["feature"]: k for k, r in enumerate(mined.select("feature").collect())}
+    names = {f: k for k, f in enumerate(_mined(sample, totals))}
 
     def fired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -136,11 +144,8 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     votes = np.zeros((len(rows), min(VOTERS, max(len(names), 1))))
     for k, r in enumerate(found):
         votes[k, [f for f in r if f < votes.shape[1]]] = 1
-    share = counts[1] / (counts[0] + counts[1])
-    weight = np.where(given, counts[1] / totals[1], counts[0] / totals[0])
-    weights, intercept = _linear_classifier(
-        found, label_model(votes, given, float(given.mean())), weight / weight.mean(), max(len(names), 1))
-    return Classifier({f: float(weights[k]) for f, k in names.items()}, float(min(intercept, np.log(share / (1 - share)))))
+    weights, intercept = _linear_classifier(found, label_model(votes, given, float(given.mean())), max(len(names), 1))
+    return Classifier({f: float(weights[k]) for f, k in names.items()}, intercept)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
