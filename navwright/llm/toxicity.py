@@ -51,26 +51,28 @@ class Classifier:
 def features(text: str | None, known=None) -> set[str]:
     """The distinct words of a text and the stems of longer ones, restricted to the ``known`` ones if given."""
     words = set(_WORD.findall((text or "").lower()))
-    stems = {w[:4] + "*" for w in words if len(w) > 5} | {w[:6] + "*" for w in words if len(w) > 7}
+    stems = {w[:4] + "*" for w in words if len(w) > 4} | {w[:6] + "*" for w in words if len(w) > 6}
     return words | stems if known is None else (words & known) | (stems & known)
 
 
 def label_model(votes: np.ndarray, given: np.ndarray, share: float, steps: int = 10) -> np.ndarray:
     """Posterior probability of toxicity for each row of 0/1 ``votes``; ``given`` labels are one more voter.
 
-    Each class has its own rate of votes, and both share the covariance of the
-    voters, so voters that speak up together count little more than one.
+    Each voter speaks up at its own rate in either class. Voters that do so
+    together within a class are correlated and share their weight, so that a
+    word, its stem and its usual companions count little more than one voter.
     """
     posterior = np.where(given, 0.95, 0.05)
     for _ in range(steps):
         toxic, clean = posterior.sum(), (1 - posterior).sum()
-        rates = np.array([(1 - posterior) @ votes / clean, posterior @ votes / toxic])
+        rates = np.array([((1 - posterior) @ votes + 0.1) / (clean + 1), (posterior @ votes + 0.1) / (toxic + 1)])
         centred = votes - posterior[:, None] * rates[1] - (1 - posterior)[:, None] * rates[0]
-        covariance = centred.T @ centred / len(votes) + 0.01 * np.eye(votes.shape[1])
-        weights = np.linalg.solve(covariance, rates[1] - rates[0])
+        centred /= np.sqrt((centred ** 2).sum(0)) + 1e-9
+        own = 1 / np.maximum(((centred.T @ centred) ** 2).sum(0), 1)
+        spoken, silent = own * np.log(rates[1] / rates[0]), own * np.log((1 - rates[1]) / (1 - rates[0]))
         right = np.clip([((1 - posterior) @ ~given) / clean, (posterior @ given) / toxic], 0.6, 0.99)
         label = np.where(given, np.log(right[1] / (1 - right[0])), np.log((1 - right[1]) / right[0]))
-        logit = (votes - rates.mean(0)) @ weights + label + np.log(share / (1 - share))
+        logit = votes @ (spoken - silent) + silent.sum() + label + np.log(share / (1 - share))
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
