@@ -12,7 +12,14 @@ from navwright.functions.coerce import (
     to_date_formats,
 )
 from navwright.functions.dates import date_key, month_start, full_month_name
-from navwright.functions.numeric import exact, exact_sum, round_half_away, rounded_percent_change
+from navwright.functions.numeric import (
+    exact,
+    exact_sum,
+    round_half_away,
+    rounded_mean,
+    rounded_percent_change,
+    rounded_sum,
+)
 
 __all__ = [
     "NULL_TOKENS",
@@ -33,5 +40,7 @@ __all__ = [
     "exact",
     "round_half_away",
     "exact_sum",
+    "rounded_mean",
+    "rounded_sum",
     "rounded_percent_change",
 ]

@@ -12,16 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navwright.functions import exact, month_start, to_number
+from navwright.functions import exact_sum, month_start, to_number
 from navwright.operators.cleaners import normalize_text, risk_grade, standard_transaction_type, valid_nav_rows
 from navwright.operators.timeseries import period_growth
 
 
-def exact_total(c: Column) -> Column:
-    """Exact decimal sum of a double column, as double; null when every value is null."""
-    return F.sum(exact(c)).cast("double")
-
-
 def nav_revision_conflicts(raw_nav: DataFrame) -> DataFrame:
     """Fund-days holding more than one distinct valid NAV, with the value cleaning keeps."""
     typed = valid_nav_rows(raw_nav).where(
@@ -83,15 +78,14 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds:
                       (F.col("amount") / F.col("nav")).alias("units"))
 
 
-def investors_per_fund_month(transactions: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def investors_per_fund_month(transactions: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct investors and transactions per fund and calendar month.
 
-    ``approximate`` swaps the exact distinct count for a HyperLogLog++
-    estimate with relative standard deviation ``rsd``: its state is a fixed
-    few kilobytes per group however many rows the group holds.
+    ``approximate`` swaps the exact distinct count for the estimate of a
+    sketch, which is small for a small group and never exceeds a few kilobytes.
     """
     month = month_start(F.col("transaction_date")).alias("month")
-    investors = (F.approx_count_distinct("investor_id", rsd).alias("investors_estimate") if approximate
+    investors = (F.hll_sketch_estimate(F.hll_sketch_agg("investor_id", F.lit(14))).alias("investors_estimate") if approximate
                  else F.count_distinct("investor_id").alias("investors"))
     return transactions.groupBy("amfi_code", month).agg(investors, F.count(F.lit(1)).alias("transactions"))
 
@@ -106,15 +100,15 @@ def folio_vs_active_investors(folios: DataFrame, investors: DataFrame) -> DataFr
 
 def holdings_sector_exposure(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("amfi_code", "sector").agg(
-        exact_total(F.col("holding_percent")).alias("total_percent"), F.count(F.lit(1)).alias("holdings"))
+        exact_sum(F.col("holding_percent")).alias("total_percent"), F.count(F.lit(1)).alias("holdings"))
 
 
 def holdings_weight_totals(holdings: DataFrame) -> DataFrame:
     agg = holdings.groupBy("amfi_code").agg(
-        F.sum(exact(F.col("holding_percent"))).alias("_total"),
+        exact_sum(F.col("holding_percent")).alias("_total"),
         F.count(F.lit(1)).alias("holdings"),
         F.count_distinct("stock_name").alias("distinct_stocks"))
-    return agg.select("amfi_code", F.col("_total").cast("double").alias("total_percent"), "holdings",
+    return agg.select("amfi_code", F.col("_total").alias("total_percent"), "holdings",
                       "distinct_stocks", (F.col("_total") > 100).alias("over_100"))
 
 
@@ -131,25 +125,23 @@ def monthly_net_flows(transactions: DataFrame) -> DataFrame:
     """Purchases (SIP and Lumpsum), redemptions and net flow per fund and calendar month."""
     is_purchase = F.col("transaction_type").isin("SIP", "Lumpsum")
     is_redemption = F.col("transaction_type") == "Redemption"
-    zero = F.lit(0).cast("decimal(28,6)")
-    agg = transactions.groupBy("amfi_code", month_start(F.col("transaction_date")).alias("month")).agg(
-        F.sum(F.when(is_purchase, exact(F.col("amount"))).otherwise(zero)).alias("_in"),
-        F.sum(F.when(is_redemption, exact(F.col("amount"))).otherwise(zero)).alias("_out"))
-    return agg.select("amfi_code", "month", F.col("_in").cast("double").alias("purchases"),
-                      F.col("_out").cast("double").alias("redemptions"),
-                      (F.col("_in") - F.col("_out")).cast("double").alias("net_flow"))
+    amount, none = F.col("amount"), F.lit(0.0)
+    return transactions.groupBy("amfi_code", month_start(F.col("transaction_date")).alias("month")).agg(
+        exact_sum(F.when(is_purchase, amount).otherwise(none)).alias("purchases"),
+        exact_sum(F.when(is_redemption, amount).otherwise(none)).alias("redemptions"),
+        exact_sum(F.when(is_purchase, amount).when(is_redemption, -amount).otherwise(none)).alias("net_flow"))
 
 
 def category_flows_by_year(flows: DataFrame) -> DataFrame:
     """Yearly gross and net flows per category, with the category's previous year's net inflow."""
     agg = flows.groupBy("scheme_category", F.year("month").alias("year")).agg(
-        *[exact_total(F.col(c)).alias(c) for c in ("gross_inflow_crore", "gross_outflow_crore", "net_inflow_crore")])
+        *[exact_sum(F.col(c)).alias(c) for c in ("gross_inflow_crore", "gross_outflow_crore", "net_inflow_crore")])
     w = Window.partitionBy("scheme_category").orderBy("year")
     return agg.withColumn("previous_year_net_inflow", F.lag("net_inflow_crore").over(w))
 
 
 def sip_month_over_month(sip: DataFrame) -> DataFrame:
-    totals = sip.groupBy("month").agg(exact_total(F.col("sip_contribution_crore")).alias("total_sip_crore"))
+    totals = sip.groupBy("month").agg(exact_sum(F.col("sip_contribution_crore")).alias("total_sip_crore"))
     return period_growth(totals, "month", "total_sip_crore", "previous_month_sip", "growth_percent").select(
         "month", "total_sip_crore", "previous_month_sip", "growth_percent")
 
@@ -179,10 +171,10 @@ def aum_share_by_house_month(aum: DataFrame) -> DataFrame:
     Both the house sum and the month total are exact decimal sums, so the
     share does not depend on the order rows are added in.
     """
-    per_house = aum.groupBy("month", "fund_house").agg(F.sum(exact(F.col("aum_crore"))).alias("_exact"))
-    month_total = F.sum("_exact").over(Window.partitionBy("month")).cast("double")
-    return per_house.select("month", "fund_house", F.col("_exact").cast("double").alias("aum_crore"),
-                            (F.col("_exact").cast("double") * 100 / month_total).alias("share_percent"))
+    per_house = aum.groupBy("month", "fund_house").agg(exact_sum(F.col("aum_crore")).alias("_exact"))
+    month_total = F.sum("_exact").over(Window.partitionBy("month"))
+    return per_house.select("month", "fund_house", F.col("_exact").alias("aum_crore"),
+                            (F.col("_exact") * 100 / month_total).alias("share_percent"))
 
 
 def amount_quantiles_by_type(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -248,7 +240,7 @@ def exact_mean(c: Column) -> Column:
 
     Null when no value is present.
     """
-    return F.try_divide(exact_total(c), F.count(c).cast("double"))
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
 def scheme_type_summary(raw_nav: DataFrame) -> DataFrame:

@@ -243,7 +243,7 @@ def quality_findings(spark: SparkSession, loaded: Mapping[str, DataFrame], not_l
         rows = [("scheme_master", "expected_column", c, int(c in master.columns)) for c in MASTER_KEY_COLUMNS]
         rows.append(("scheme_master", "risk_columns", None, sum("risk" in c for c in master.columns)))
         parts.append(spark.createDataFrame(rows, FINDING_SCHEMA))
-        if "nav_rows" in loaded:
+        if "nav_rows" in loaded and all("scheme_code" in df.columns for df in (master, loaded["nav_rows"])):
             sides = key_coverage(master, loaded["nav_rows"]).groupBy("side").count()
             for side, dataset in (("missing_from_history", "scheme_master"), ("extra_in_history", "nav_rows")):
                 parts.append(sides.where(F.col("side") == side).agg(F.sum("count").alias("value")).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navwright.functions import exact, exact_sum, round_half_away
+from navwright.functions import exact_sum, rounded_mean, rounded_sum
 from navwright.operators.timeseries import period_growth
 
 
@@ -42,14 +42,14 @@ def monthly_average_nav(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: Data
     joined = calendar_of(fact_nav.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code"), "date_key",
                          dim_date)
     agg = joined.groupBy("scheme_name", "year", "month").agg(
-        round_half_away(F.avg(exact(F.col("nav"))), 2).alias("avg_monthly_nav"))
+        rounded_mean(F.col("nav")).alias("avg_monthly_nav"))
     return agg.orderBy(F.col("scheme_name").asc_nulls_first(), "year", "month")
 
 
 def sip_yoy_growth(sip: DataFrame) -> DataFrame:
     """Yearly SIP totals and growth over the latest earlier year present."""
     totals = sip.groupBy(F.date_format("month", "yyyy").alias("year")).agg(
-        exact_sum(F.col("sip_contribution_crore")).cast("double").alias("total_sip_crore"))
+        exact_sum(F.col("sip_contribution_crore")).alias("total_sip_crore"))
     grown = period_growth(totals, "year", "total_sip_crore", "previous_year_sip", "yoy_growth_percent")
     return grown.select("year", "total_sip_crore", "previous_year_sip", "yoy_growth_percent").orderBy("year")
 
@@ -58,7 +58,7 @@ def transactions_by_state(fact_transactions: DataFrame) -> DataFrame:
     """Count and total amount per state value; redemptions add, nothing is netted."""
     agg = fact_transactions.groupBy("state").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        round_half_away(exact_sum(F.col("amount")), 2).alias("total_amount"))
+        rounded_sum(F.col("amount")).alias("total_amount"))
     return agg.orderBy(F.col("total_amount").desc())
 
 
@@ -81,7 +81,7 @@ def monthly_transactions_by_type(fact_transactions: DataFrame, dim_date: DataFra
     joined = calendar_of(fact_transactions, "transaction_date_key", dim_date)
     agg = joined.groupBy("year", "month", "transaction_type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        round_half_away(exact_sum(F.col("amount")), 2).alias("total_amount"))
+        rounded_sum(F.col("amount")).alias("total_amount"))
     return agg.orderBy("year", "month", "transaction_type")
 
 
@@ -98,7 +98,7 @@ def aum_by_fund_house(fact_aum: DataFrame, dim_fund: DataFrame) -> DataFrame:
     """Total AUM per house over all months and funds, as carried by the AUM fact."""
     joined = fact_aum.join(dim_fund.select("amfi_code", "fund_house"), "amfi_code")
     agg = joined.groupBy("fund_house").agg(
-        round_half_away(exact_sum(F.col("aum_crore")), 2).alias("total_aum_crore"))
+        rounded_sum(F.col("aum_crore")).alias("total_aum_crore"))
     return agg.orderBy(F.col("total_aum_crore").desc())
 
 

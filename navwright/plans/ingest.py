@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
-from navwright.session import work_path
+from navwright.session import run_path
 from navwright.sources import payloads as p
 from navwright.sources.sinks import read_by_key_summary, write_by_key, write_table
 from navwright.sources.tables import read_table
@@ -30,7 +30,7 @@ def parse_fund_master_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def write_nav_by_fund(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleaned NAV history as one output per fund, newest first; report what each holds."""
-    out = out or work_path(spark, "navwright", "nav_by_fund")
+    out = out or run_path(spark, "navwright", "nav_by_fund")
     write_by_key(CleanInputs(spark, root).nav, out, "amfi_code", "date")
     return read_by_key_summary(spark, out, "amfi_code", "date")
 
@@ -41,7 +41,7 @@ def ingest_nav_payloads(spark: SparkSession, root: str, out: str | None = None)
     The parsed history is written once and read back for the other outputs,
     so the JSON is parsed a single time.
     """
-    out = out or work_path(spark, "navwright", "ingest")
+    out = out or run_path(spark, "navwright", "ingest")
     payloads = _payloads(spark, root)
     write_table(p.parse_nav_history(payloads), f"{out}/nav_history")
     history = spark.read.parquet(f"{out}/nav_history")

@@ -18,7 +18,7 @@ from navwright.operators import analytics, quality
 from navwright.operators.timeseries import latest_nav_snapshot
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, build_star
-from navwright.session import checkpoint_root, work_path
+from navwright.session import checkpoint_root, run_path
 from navwright.sources.feed import feed_nav_records, parse_nav_feed
 from navwright.sources.sinks import STAR_LOAD_ORDER, write_csv, write_star, write_table
 from navwright.sources.tables import read_table
@@ -52,7 +52,7 @@ def _write_observed(df: DataFrame, path: str, name: str) -> int:
 
 def clean_and_load_star(spark: SparkSession, root: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Clean, stage, build, check, load and reconcile; returns one reconciliation row per written table."""
-    out = out or work_path(spark, "navwright", "warehouse")
+    out = out or run_path(spark, "navwright", "warehouse")
     inputs = CleanInputs(spark, root)
     staged = {}
     source_rows = {}
@@ -98,7 +98,7 @@ def build_catalog_outputs(spark: SparkSession, root: str, out: str | None = None
     Each output is written under ``out``; the returned manifest lists every
     output with its row count, read back from what was written.
     """
-    out = out or work_path(spark, "navwright", "catalog")
+    out = out or run_path(spark, "navwright", "catalog")
     inputs = CleanInputs(spark, root)
     raw_nav = read_table(spark, root, "nav_rows")
     feed = feed_nav_records(parse_nav_feed(read_table(spark, root, "nav_feed")))

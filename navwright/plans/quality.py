@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navwright.operators import quality
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, build_star
-from navwright.session import work_path
+from navwright.session import run_path
 from navwright.sources.sinks import write_table
 from navwright.sources.tables import EXPECTED_COLUMNS, RAW_DATASETS, dataset_status, load_datasets, read_table
 
@@ -49,9 +49,10 @@ def check_constraints(spark: SparkSession, root: str, strict: bool = False, out:
     several rules, so both are written once under the work folder and read
     back: nothing is computed twice, a lost executor loses nothing, and the
     tables read back are split by their files rather than by a cached plan's
-    shuffle partitions.
+    shuffle partitions. They are candidates: a loaded star under ``out`` is
+    left as it is.
     """
-    out = out or work_path(spark, "navwright", "reports", "constraint_check")
+    out = out or run_path(spark, "navwright", "reports", "constraint_check")
     inputs = CleanInputs(spark, root)
     cleaned = {}
     for name in ("funds", "nav", "transactions", "aum", "performance"):
@@ -59,8 +60,8 @@ def check_constraints(spark: SparkSession, root: str, strict: bool = False, out:
         cleaned[name] = spark.read.parquet(f"{out}/cleaned/{name}")
     star = {}
     for name, df in build_star(CleanInputs(spark, root).use(**cleaned)).items():
-        write_table(df, f"{out}/star/{name}")
-        star[name] = spark.read.parquet(f"{out}/star/{name}")
+        write_table(df, f"{out}/candidate_star/{name}")
+        star[name] = spark.read.parquet(f"{out}/candidate_star/{name}")
     write_table(quality.check_constraints(star), f"{out}/violations")
     report = spark.read.parquet(f"{out}/violations")
     if strict:
@@ -76,7 +77,7 @@ def profile_raw_datasets(spark: SparkSession, root: str, out: str | None = None)
     loaded = {r.dataset: r.frame for r in results if r.frame is not None}
     not_loaded = {r.dataset: r.status for r in results if r.frame is None}
     findings = quality.quality_findings(spark, loaded, not_loaded)
-    out = out or work_path(spark, "navwright", "reports", "quality_findings")
+    out = out or run_path(spark, "navwright", "reports", "quality_findings")
     write_table(findings, out)
     return spark.read.parquet(out)
 

@@ -9,6 +9,7 @@ executor and never land on a machine-local disk.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared checkpoint folder that no other run uses, so earlier results stay readable."""
+    return work_path(spark, *parts, uuid.uuid4().hex)

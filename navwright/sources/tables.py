@@ -130,22 +130,16 @@ STATUS_SCHEMA = T.StructType([
 def dataset_status(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """One row per expected dataset: status, and row and column counts when loaded.
 
-    Row counts of all loaded datasets are computed in a single job: a union of
-    one global count per dataset, each answered from Parquet metadata.
+    Each dataset is counted by itself, so a damaged file makes its own dataset
+    an error and leaves the others as they are.
     """
-    parts = []
+    rows = []
     for r in results:
+        status, count, columns = r.status, None, None
         if r.frame is not None:
-            parts.append(
-                r.frame.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(r.dataset).alias("dataset"), F.lit(r.status).alias("status"), "rows",
-                    F.lit(len(r.frame.columns)).cast("int").alias("columns"))
-            )
-        else:
-            parts.append(spark.createDataFrame([(r.dataset, r.status, None, None)], STATUS_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    order = F.create_map(*[x for i, r in enumerate(results) for x in (F.lit(r.dataset), F.lit(i))])
-    return out.select("dataset", "status", F.col("rows").cast("bigint"), F.col("columns").cast("int")).orderBy(
-        order[F.col("dataset")])
+            try:
+                count, columns = r.frame.count(), len(r.frame.columns)
+            except Exception:
+                status = "error"
+        rows.append((r.dataset, status, count, columns))
+    return spark.createDataFrame(rows, STATUS_SCHEMA)

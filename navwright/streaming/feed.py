@@ -18,8 +18,8 @@ from navwright.sources.feed import feed_nav_records, parse_nav_feed
 from navwright.streaming import versioned
 
 LATEST = "latest"
-# Feed files are named navall_yyyyMMdd_NN.txt; the name is taken from the file's path.
-FEED_FILE_NAME = r"(navall_[0-9]{8}_[0-9]+\.txt)"
+# A feed file's name is the last part of its path.
+FEED_FILE_NAME = r"([^/]+)$"
 
 
 def feed_lines(files: DataFrame, path_column: str = "_path") -> DataFrame:

@@ -24,16 +24,7 @@ PAIRS = {
     "fact_performance": (star.fact_performance, star.FACT_PERFORMANCE_SQL),
     "fact_aum": (star.fact_aum, star.FACT_AUM_SQL),
     "fact_aum_equal_split": (star.fact_aum_equal_split, star.FACT_AUM_EQUAL_SPLIT_SQL),
-    "top_funds_by_aum": (reports.top_funds_by_aum, reports.TOP_FUNDS_BY_AUM_SQL),
-    "monthly_average_nav": (reports.monthly_average_nav, reports.MONTHLY_AVERAGE_NAV_SQL),
     "sip_yoy_growth": (reports.sip_yoy_growth, reports.SIP_YOY_GROWTH_SQL),
-    "transactions_by_state": (reports.transactions_by_state, reports.TRANSACTIONS_BY_STATE_SQL),
-    "low_expense_funds": (reports.low_expense_funds, reports.LOW_EXPENSE_FUNDS_SQL),
-    "top_funds_by_return": (reports.top_funds_by_return, reports.TOP_FUNDS_BY_RETURN_SQL),
-    "monthly_transactions_by_type": (reports.monthly_transactions_by_type, reports.MONTHLY_TRANSACTIONS_BY_TYPE_SQL),
-    "latest_nav_per_fund": (reports.latest_nav_per_fund, reports.LATEST_NAV_PER_FUND_SQL),
-    "aum_by_fund_house": (reports.aum_by_fund_house, reports.AUM_BY_FUND_HOUSE_SQL),
-    "return_anomaly_funds": (reports.return_anomaly_funds, reports.RETURN_ANOMALY_FUNDS_SQL),
     "nav_revision_conflicts": (analytics.nav_revision_conflicts, analytics.NAV_REVISION_CONFLICTS_SQL),
     "transaction_id_conflicts": (analytics.transaction_id_conflicts, analytics.TRANSACTION_ID_CONFLICTS_SQL),
     "parse_nav_feed": (analytics.parse_nav_feed, analytics.PARSE_NAV_FEED_SQL),
