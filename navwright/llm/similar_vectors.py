@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from navwright.llm.tables import components, read_corpus, stored
 
@@ -55,13 +56,13 @@ def _codes(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
     return (bits @ (1 << np.arange(KEY_BITS))).astype(np.int16)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    """Labelled vectors of finite numbers that are not all zero, equal ones as one row with their count."""
+def _usable(embeddings: DataFrame, number: str) -> DataFrame:
+    """Labelled vectors of finite numbers that are not all zero, each as the bytes of its ``number`` values."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.asarray(v.values, "<f8").tobytes() for v in batch.column(2)]
+            rows = [np.asarray(v.values, number).tobytes() for v in batch.column(2)]
             yield batch.set_column(2, "vector", pa.array(rows, pa.binary()))
 
     return embeddings.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists(
@@ -71,28 +72,57 @@ def _usable(embeddings: DataFrame) -> DataFrame:
         packed, "vec_id long, label string, vector binary")
 
 
-def _compared(part: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the vectors of one block: their number for each vector, and enough of them to connect it."""
-    part = part.sort_values("node", ignore_index=True)
-    vectors = _unit(np.stack([np.frombuffer(v, "<f8") for v in part["vector"]]))
-    codes = np.stack([np.frombuffer(c, np.int16) for c in part["codes"]])
-    table, node, copies = int(part["table"].iloc[0]), part["node"].to_numpy(), part["copies"].to_numpy()
-    chunk = part["chunk"].to_numpy()
-    across = bool(part["across"].iloc[0])
-    links, least_node = np.zeros(len(part), np.int64), np.arange(len(part))
-    for k in range(0, len(part), 256):
-        near = vectors[k:k + 256] @ vectors.T >= least
-        near[np.arange(len(near)), np.arange(k, k + len(near))] = False
-        if across:
-            near &= chunk[k:k + 256, None] != chunk[None, :]
-        i, j = np.nonzero(near)
-        new = ~(codes[i + k, :table] == codes[j, :table]).any(1)
-        i, j = i[new] + k, j[new]
-        np.add.at(links, i, copies[j])
-        np.minimum.at(least_node, i, j)
-        np.minimum.at(least_node, j, i)
-    found = links > 0
-    return pd.DataFrame({"node": node[found], "links": links[found], "least": node[least_node[found]]})
+def _unpacked(rows: pa.Array, number: str) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix, without a copy."""
+    ends = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset:rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2], number, (ends[-1] - ends[0]) // np.dtype(number).itemsize, ends[0]).reshape(len(rows), -1)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``block`` in batches that no block straddles, with the bounds of the blocks in each."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        block = rows.column("block").to_numpy()
+        begins = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1]) if len(block) else [0]
+        yield rows.slice(0, begins[-1]), begins
+        held = rows.slice(begins[-1])
+    if held is not None and held.num_rows:
+        yield held, np.array([0, held.num_rows])
+
+
+def _join(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Give all that the pairs ``i``, ``j`` connect the same, smallest ``label``; earlier connections stay."""
+    while (label[i] != label[j]).any():
+        low = np.minimum(label[i], label[j])
+        np.minimum.at(label, label[i], low)
+        np.minimum.at(label, label[j], low)
+        while (label != label[label]).any():
+            label[:] = label[label]
+
+
+def _compared(rows: pa.RecordBatch, bounds: np.ndarray, number: str, least: float) -> pa.RecordBatch:
+    """Links within each block: their number for each vector, and enough of them to connect what they connect."""
+    node, copies, chunk, across, table = (
+        rows.column(c).to_numpy(zero_copy_only=False) for c in ("node", "copies", "chunk", "across", "table"))
+    links, lowest = np.zeros(len(node), np.int64), node.copy()
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        vectors = _unit(_unpacked(rows.column("vector").slice(a, b - a), number).astype(np.float64))
+        label = np.arange(b - a)
+        for k in range(0, b - a, 256):
+            i, j = np.nonzero(vectors[k:k + 256] @ vectors.T >= least)
+            i += k
+            apart = chunk[a + i] != chunk[a + j] if across[a] else i != j
+            i, j = i[apart], j[apart]
+            if len(i):
+                codes = _unpacked(rows.column("codes").slice(a, b - a), "<i2")[:, :table[a]]
+                new = ~(codes[i] == codes[j]).any(1)
+                i, j = i[new], j[new]
+                np.add.at(links, a + i, copies[a + j])
+                _join(label, i, j)
+        lowest[a:b] = node[a:b][label]
+    found = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (node, links, lowest)], ["node", "links", "least"])
 
 
 def vector_links(embeddings: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -104,19 +134,20 @@ def vector_links(embeddings: DataFrame, least: float = LEAST_COSINE) -> DataFram
     or id, and vectors that are null, zero, or hold a null or a non-finite
     number, are linked with nothing; a row without an id is kept.
     """
-    usable = stored(_usable(embeddings), "vectors")
+    kind = embeddings.schema["embedding"].dataType
+    number = "<f4" if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType) else "<f8"
+    usable = stored(_usable(embeddings, number), "vectors")
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(LEARNT_ROWS).select("vector").toPandas()["vector"]
     size = sample.map(len).mode().iloc[0] if len(sample) else 0
-    rotations = learn_rotations(_unit(np.stack([np.frombuffer(v, "<f8") for v in sample if len(v) == size]))) if size else (
-        np.zeros((0, 0)))
+    unit = lambda vectors: _unit(np.stack([np.frombuffer(v, number) for v in vectors]).astype(np.float64))
+    rotations = learn_rotations(unit([v for v in sample if len(v) == size])) if size else np.zeros((0, 0))
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lengths = batch["vector"].map(len)
             for n in lengths.unique():
                 part = batch[lengths == n].copy()
-                part["codes"] = [c.tobytes() for c in _codes(
-                    _unit(np.stack([np.frombuffer(v, "<f8") for v in part["vector"]])), rotations)]
+                part["codes"] = [c.tobytes() for c in _codes(unit(part["vector"]), rotations)]
                 part["keys"] = [np.frombuffer(c, np.int16).astype(np.int32) for c in part["codes"]]
                 yield part
 
@@ -132,8 +163,13 @@ def vector_links(embeddings: DataFrame, least: float = LEAST_COSINE) -> DataFram
         "node", "table", "chunk", (F.col("chunk") != F.col("other")).alias("own_across"),
         F.xxhash64("entry", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block")).withColumnRenamed(
         "own_across", "across")
-    found = stored(blocks.join(nodes.drop("keys", "label"), "node").groupBy("block").applyInPandas(
-        lambda part: _compared(part, least), "node long, links long, least long"), "vector-links")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in _whole_blocks(batches):
+            yield _compared(rows, bounds, number, least)
+
+    found = stored(blocks.join(nodes.drop("keys", "label"), "node").repartition("block").sortWithinPartitions(
+        "block", "node").mapInArrow(compared, "node long, links long, least long"), "vector-links")
     joined = components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
     per_class = same.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(
         joined, "node", "left").select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

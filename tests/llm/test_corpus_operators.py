@@ -126,6 +126,20 @@ def test_vectors_match_brute_force(spark, small_root, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(900, 905))
 
 
+def test_a_chain_of_similar_vectors_is_one_component(spark, small_root):
+    read_corpus(spark, small_root, "embeddings")
+    chance = np.random.default_rng(5)
+    chain = [np.eye(32)[0]]
+    while len(chain) < 60:
+        side = chance.normal(size=32)
+        side -= (side @ chain[-1]) * chain[-1]
+        chain.append(0.97 * chain[-1] + np.sqrt(1 - 0.97 ** 2) * side / np.linalg.norm(side))
+    ids = chance.permutation(60).tolist()
+    rows = [(k, [float(x) for x in v], 1) for k, v in zip(ids, chain)]
+    found = similar_vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 def test_personal_spans_match_the_plain_patterns():
     plain = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
