@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import read_corpus, small_batches
+from navwright.llm.tables import read_corpus, small_batches, stored
 from navwright.llm.tokens import Encoder, tokenizer_folder
 
 #: Lengths are summed in blocks of this many, and blocks among themselves.
@@ -45,8 +45,8 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     are those of the row below, and the truncated total is ``fitting_tokens +
     L * (all documents - fitting)``. An empty table gives no row.
     """
-    histogram = lengths.groupBy("tokens").agg(F.count(F.lit(1)).alias("documents")).withColumn(
-        "block", F.floor(F.col("tokens") / BLOCK))
+    histogram = stored(lengths.groupBy("tokens").agg(F.count(F.lit(1)).alias("documents")).withColumn(
+        "block", F.floor(F.col("tokens") / BLOCK)), "length-histogram")
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(F.expr("documents * tokens")).alias("t"))
     shorter, every = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     blocks = blocks.select(
