@@ -9,11 +9,14 @@ counted value, which spreads a hot fund over its investors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navwright.functions import exact_sum, month_start, to_number
 from navwright.operators.cleaners import normalize_text, risk_grade, standard_transaction_type, valid_nav_rows
+from navwright.operators.funds import name_variants
 from navwright.operators.timeseries import period_growth
 
 
@@ -63,6 +66,8 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds:
     last day, and there is no price before the fund's first day. The join
     key includes the day, so a fund with a large share of transactions is
     spread over all its days; adaptive skew handling splits any hot day.
+    Transactions without a price get made-up days that match nothing, which
+    spreads them too.
 
     ``bounds`` (``amfi_code, _first, _last``) may be given when it is cheaper
     to get than from the filled history, such as from the valid landed rows.
@@ -70,9 +75,11 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds:
     if bounds is None:
         bounds = nav_history.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     priced = transactions.join(bounds, "amfi_code", "left").withColumn(
-        "_lookup", F.when(F.col("transaction_date") >= F.col("_first"),
-                          F.least(F.col("transaction_date"), F.col("_last"))))
-    days = nav_history.select("amfi_code", F.col("date").alias("_lookup"), F.col("date").alias("nav_date"), "nav")
+        "_lookup", F.coalesce(
+            F.when(F.col("transaction_date") >= F.col("_first"),
+                   F.unix_date(F.least(F.col("transaction_date"), F.col("_last")))),
+            (F.pmod(F.xxhash64("transaction_id"), F.lit(1_000_000)) - 1_000_000_000).cast("int")))
+    days = nav_history.select("amfi_code", F.unix_date("date").alias("_lookup"), F.col("date").alias("nav_date"), "nav")
     out = priced.join(days, ["amfi_code", "_lookup"], "left")
     return out.select("transaction_id", "amfi_code", "transaction_date", "amount", "nav_date", "nav",
                       (F.col("amount") / F.col("nav")).alias("units"))
@@ -150,19 +157,8 @@ def house_name_variants(*house_columns: DataFrame) -> DataFrame:
     """House names that differ only in case or whitespace from another spelling.
 
     Each input is a one-column DataFrame of normalised ``fund_house`` values.
-    Values are counted first, so the window runs over one row per distinct
-    spelling.
     """
-    values = house_columns[0]
-    for other in house_columns[1:]:
-        values = values.unionByName(other)
-    counted = values.where(F.col("fund_house").isNotNull()).groupBy("fund_house").agg(
-        F.count(F.lit(1)).alias("rows"))
-    canonical = F.lower(F.regexp_replace(F.col("fund_house"), r"(?U)\s+", " "))
-    with_canon = counted.withColumn("canonical", canonical)
-    spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
-    return with_canon.withColumn("_spellings", spellings).where(F.col("_spellings") >= 2).select(
-        F.col("fund_house").alias("fund_house_variant"), "canonical", "rows")
+    return name_variants(reduce(DataFrame.union, house_columns), "fund_house_variant")
 
 
 def aum_share_by_house_month(aum: DataFrame) -> DataFrame:

@@ -32,8 +32,19 @@ def type_name(dt: T.DataType) -> str:
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows of a dataset, for a report preview."""
-    return df.limit(rows)
+    """The first rows of a dataset, by landing time where it has one."""
+    return (df.orderBy("landed_at") if "landed_at" in df.columns else df).limit(rows)
+
+
+def preview_cells(df: DataFrame, rows: int = 5) -> DataFrame:
+    """``position``, ``column_name`` and ``value`` (as text, times in UTC) of every cell of the first rows."""
+    texts = {c: F.to_utc_timestamp(F.col(f"`{c}`"), F.current_timezone()) if kind == "timestamp" else F.col(f"`{c}`")
+             for c, kind in df.dtypes}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), text.cast("string").alias("value"))
+                      for c, text in texts.items()])
+    landed = F.col("landed_at") if "landed_at" in df.columns else F.lit(0)
+    first = preview(df, rows).agg(F.sort_array(F.collect_list(F.struct(landed.alias("landed"), cells.alias("cells")))).alias("rows"))
+    return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("position"), F.inline("col.cells"))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
@@ -198,8 +209,9 @@ def check_constraints(star: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(df.agg(F.array(*counts).alias("_r")).select(F.lit(table).alias("table_name"), F.inline("_r")))
         for column, ref_table, ref_column in FOREIGN_KEYS.get(table, ()):
             ref = star[ref_table].select(F.col(ref_column).alias(column)).distinct()
-            orphans = df.where(F.col(column).isNotNull()).select(column).join(ref, column, "left_anti")
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+            orphans = values.join(ref, column, "left_anti")
+            parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"), "violations"))
     return _union(parts).select("table_name", "rule", F.col("violations").cast("bigint"))
 

@@ -86,11 +86,13 @@ def monthly_transactions_by_type(fact_transactions: DataFrame, dim_date: DataFra
 
 
 def latest_nav_per_fund(fact_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
-    """Each fund's rows on its own latest date in the NAV fact; ties all kept."""
+    """Each fund's NAV on its own latest date; the fact holds one row per fund and date.
+
+    A latest date is always an observed one, so a fact without filled days gives the same.
+    """
     dated = calendar_of(fact_nav, "date_key", dim_date)
-    latest = dated.groupBy("amfi_code").agg(F.max("full_date").alias("full_date"))
-    on_latest = dated.join(latest, ["amfi_code", "full_date"])
-    joined = on_latest.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code")
+    latest = dated.groupBy("amfi_code").agg(F.max_by("nav", "full_date").alias("nav"), F.max("full_date").alias("full_date"))
+    joined = latest.join(dim_fund.select("amfi_code", "scheme_name"), "amfi_code")
     return joined.orderBy(F.col("scheme_name").asc_nulls_first()).select("scheme_name", "nav", "full_date")
 
 

@@ -41,16 +41,20 @@ def dim_date(nav: DataFrame, transactions: DataFrame, aum: DataFrame) -> DataFra
     )
 
 
-def fact_nav(nav: DataFrame) -> DataFrame:
+def fact_nav(nav: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """One row per cleaned NAV day; ``nav_id`` numbers rows in (amfi_code, date) order.
 
     The cleaned history holds exactly one row per calendar day between each
     fund's first and last date, so a row's id is the number of rows of funds
     with smaller codes, plus its days since the fund's first date, plus one.
     That needs only a per-fund count (one row per fund, small whatever the
-    history's length) instead of a sort of the whole fact.
+    history's length) instead of a sort of the whole fact. ``bounds``
+    (``amfi_code, _first, _last``) spares building the history a second time
+    for that count.
     """
-    per_fund = nav.groupBy("amfi_code").agg(F.count(F.lit(1)).alias("_days"), F.min("date").alias("_first"))
+    if bounds is None:
+        bounds = nav.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    per_fund = bounds.withColumn("_days", F.datediff("_last", "_first") + 1)
     before = F.sum("_days").over(Window.orderBy("amfi_code").rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_fund.select("amfi_code", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
     numbered = nav.join(offsets, "amfi_code").withColumn(

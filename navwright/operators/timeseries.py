@@ -54,20 +54,24 @@ def fill_daily(observed: DataFrame, key: str = "amfi_code", date: str = "date",
     return exploded.select(date, key, *carry, value, (F.col(date) != F.col("_observed")).alias(flag))
 
 
-def nav_keep_order() -> list[Column]:
+def nav_keep_order(carry: Sequence[str] = NAV_METADATA) -> list[Column]:
     """Which landed row of a fund-day is kept: earliest landed, then smallest NAV, then the smallest row."""
-    return [F.col("landed_at").asc(), F.col("nav").asc()] + [F.col(c).asc_nulls_last() for c in NAV_METADATA]
+    return [F.col("landed_at").asc(), F.col("nav").asc()] + [F.col(c).asc_nulls_last() for c in carry]
 
 
-def observed_nav(raw: DataFrame) -> DataFrame:
-    """Valid NAV rows, one per fund and date: earliest landed, ties to the smallest NAV."""
-    typed = valid_nav_rows(raw)
-    for c in NAV_METADATA:
+def observed_nav(raw: DataFrame, carry: Sequence[str] = NAV_METADATA) -> DataFrame:
+    """Valid NAV rows, one per fund and date: earliest landed, ties to the smallest NAV.
+
+    ``carry`` names the metadata to keep. Without any, only the code, date,
+    NAV and landing time are read and shuffled; the NAV kept is the same.
+    """
+    typed = valid_nav_rows(raw if carry else raw.select("scheme_code", "date", "nav", "landed_at"))
+    for c in carry:
         if c not in typed.columns:
             typed = typed.withColumn(c, F.lit(None).cast("string"))
     flagged = typed.withColumn("_valid", F.col("amfi_code").isNotNull() & F.col("date").isNotNull()
                                & F.coalesce(F.col("nav") > 0, F.lit(False)))
-    return keep_first(flagged, ["amfi_code", "date"], nav_keep_order(), valid="_valid")
+    return keep_first(flagged, ["amfi_code", "date"], nav_keep_order(carry), valid="_valid")
 
 
 def history_bounds(raw: DataFrame) -> DataFrame:
@@ -86,6 +90,11 @@ def clean_nav_history(raw: DataFrame) -> DataFrame:
     return fill_daily(observed_nav(raw).drop("landed_at"))
 
 
+def daily_nav(raw: DataFrame) -> DataFrame:
+    """``clean_nav_history`` without scheme metadata: date, code, NAV and fill flag."""
+    return fill_daily(observed_nav(raw, carry=()).drop("landed_at"), carry=())
+
+
 def latest_nav_snapshot(raw: DataFrame) -> DataFrame:
     """Each fund's newest landed row from the raw history, nothing deduplicated or filtered.
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navwright.operators import analytics as a
 from navwright.operators.timeseries import derive_scheme_performance as _derive
-from navwright.operators.timeseries import history_bounds
 from navwright.operators.timeseries import latest_nav_snapshot as _snapshot
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
@@ -30,12 +29,12 @@ def transaction_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_vs_history_nav(spark: SparkSession, root: str) -> DataFrame:
     feed = _parse_feed(read_table(spark, root, "nav_feed"))
-    return a.feed_vs_history_nav(feed, CleanInputs(spark, root).nav)
+    return a.feed_vs_history_nav(feed, CleanInputs(spark, root).daily_nav)
 
 
 def transaction_nav_asof(spark: SparkSession, root: str) -> DataFrame:
     inputs = CleanInputs(spark, root)
-    return a.price_at_or_before(inputs.transactions, inputs.nav, bounds=history_bounds(inputs.raw("nav_rows")))
+    return a.price_at_or_before(inputs.transactions, inputs.daily_nav, bounds=inputs.nav_bounds)
 
 
 def distinct_investors_per_fund_month(spark: SparkSession, root: str) -> DataFrame:
@@ -138,12 +137,12 @@ def nav_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_fill_summary(spark: SparkSession, root: str) -> DataFrame:
-    return a.gap_fill_summary(CleanInputs(spark, root).nav)
+    return a.gap_fill_summary(CleanInputs(spark, root).daily_nav)
 
 
 def nav_gap_runs(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled runs of five days or more per fund in the cleaned NAV history."""
-    return a.nav_gap_runs(CleanInputs(spark, root).nav)
+    return a.nav_gap_runs(CleanInputs(spark, root).daily_nav)
 
 
 def parse_nav_feed(spark: SparkSession, root: str) -> DataFrame:

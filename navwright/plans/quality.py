@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navwright.operators import quality
 from navwright.plans import sqltext as q
@@ -21,6 +24,13 @@ def load_dataset_status(spark: SparkSession, root: str) -> DataFrame:
     return dataset_status(spark, load_datasets(spark, root))
 
 
+def preview_raw_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of each dataset as landed, one row per cell."""
+    cells = [quality.preview_cells(frame).select(F.lit(name).alias("dataset"), "*")
+             for name, frame in _loaded(spark, root).items()]
+    return reduce(DataFrame.unionByName, cells)
+
+
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_rows_report(_loaded(spark, root))
 

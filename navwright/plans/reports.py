@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navwright.operators import reports
 from navwright.operators import star as star_ops
+from navwright.operators.timeseries import observed_nav
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs, fact_aum_rows, fact_nav_rows, fact_performance_rows
+from navwright.sources.tables import read_table
 
 
 class _Star:
@@ -26,7 +29,7 @@ class _Star:
 
     @property
     def fact_nav(self) -> DataFrame:
-        return fact_nav_rows(self.inputs.nav)
+        return fact_nav_rows(self.inputs.daily_nav)
 
     @property
     def fact_transactions(self) -> DataFrame:
@@ -74,8 +77,8 @@ def monthly_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_nav_per_fund(spark: SparkSession, root: str) -> DataFrame:
-    s = _Star(spark, root)
-    return reports.latest_nav_per_fund(s.fact_nav, s.dim_fund)
+    observed = observed_nav(read_table(spark, root, "nav_rows"), carry=()).withColumn("nav_filled_flag", F.lit(False))
+    return reports.latest_nav_per_fund(fact_nav_rows(observed), _Star(spark, root).dim_fund)
 
 
 def aum_by_fund_house(spark: SparkSession, root: str) -> DataFrame:

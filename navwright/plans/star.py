@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from navwright.functions import date_key
 from navwright.operators import cleaners, star
-from navwright.operators.timeseries import clean_nav_history
+from navwright.operators.timeseries import clean_nav_history, daily_nav, history_bounds
 from navwright.plans import sqltext as q
 from navwright.sources.tables import read_table
 
@@ -46,6 +46,17 @@ class CleanInputs:
     def nav(self) -> DataFrame:
         return self._get("nav", lambda: clean_nav_history(self.raw("nav_rows")))
 
+    @property
+    def daily_nav(self) -> DataFrame:
+        """The NAV history without scheme metadata; taken from the full one where that was given."""
+        return self._cache["nav"] if "nav" in self._cache else self._get(
+            "daily_nav", lambda: daily_nav(self.raw("nav_rows")))
+
+    @property
+    def nav_bounds(self) -> DataFrame | None:
+        """Each fund's first and last NAV day from the landed rows; None where the history itself was given."""
+        return None if "nav" in self._cache else history_bounds(self.raw("nav_rows"))
+
     @property
     def aum(self) -> DataFrame:
         return self._get("aum", lambda: cleaners.clean_aum(self.raw("house_aum")))
@@ -103,16 +114,16 @@ def fact_performance_rows(performance: DataFrame) -> DataFrame:
 def build_star(inputs: CleanInputs, with_ids: bool = True) -> dict[str, DataFrame]:
     """The six star tables over one set of cleaned inputs."""
     if with_ids:
-        nav_fact = star.fact_nav(inputs.nav)
+        nav_fact = star.fact_nav(inputs.daily_nav, inputs.nav_bounds)
         perf_fact = star.fact_performance(inputs.performance)
         aum_fact = star.fact_aum(inputs.aum, inputs.funds)
     else:
-        nav_fact = fact_nav_rows(inputs.nav)
+        nav_fact = fact_nav_rows(inputs.daily_nav)
         perf_fact = fact_performance_rows(inputs.performance)
         aum_fact = fact_aum_rows(inputs.aum, inputs.funds)
     return {
         "dim_fund": star.dim_fund(inputs.funds),
-        "dim_date": star.dim_date(inputs.nav, inputs.transactions, inputs.aum),
+        "dim_date": star.dim_date(inputs.daily_nav, inputs.transactions, inputs.aum),
         "fact_nav": nav_fact,
         "fact_transactions": star.fact_transactions(inputs.transactions),
         "fact_performance": perf_fact,
@@ -126,11 +137,12 @@ def dim_fund(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     inputs = CleanInputs(spark, root)
-    return star.dim_date(inputs.nav, inputs.transactions, inputs.aum)
+    return star.dim_date(inputs.daily_nav, inputs.transactions, inputs.aum)
 
 
 def fact_nav(spark: SparkSession, root: str) -> DataFrame:
-    return star.fact_nav(CleanInputs(spark, root).nav)
+    inputs = CleanInputs(spark, root)
+    return star.fact_nav(inputs.daily_nav, inputs.nav_bounds)
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
