@@ -40,9 +40,9 @@ def _process(spark: SparkSession, target: str):
         rows = newest_fetch(parsed.select(F.col("scheme_code").alias("amfi_code"), "date", "nav", "fetched_at"))
         rows = rows.withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
         if versioned.exists(spark, target):
-            # A semi-join on the batch's months lets partition pruning skip every untouched month.
-            touched = rows.select("month").distinct()
-            current = spark.read.parquet(target).join(touched, "month", "left_semi").select(*NAV_COLUMNS, "month")
+            # The batch's months, at most one value per calendar month, as literals that prune the other partitions.
+            touched = [r["month"] for r in rows.select("month").distinct().collect()]
+            current = spark.read.parquet(target).where(F.col("month").isin(touched)).select(*NAV_COLUMNS, "month")
             rows = rows.unionByName(current)
         merged = newest_fetch(rows.drop("month")).withColumn("month", F.trunc("date", "month"))
         merged = merged.checkpoint(eager=True)
