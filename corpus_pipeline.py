@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 1024."""
+    """Place every document's tokens in sequences of at most 1024; the token ids are in the result."""
     return packing.pack_documents(docs)
 
 

@@ -14,6 +14,7 @@ give them.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,35 +30,37 @@ CAPACITY = 1024
 #: Pieces of one length are numbered in groups of about this many.
 GROUP = 50_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
     """The ids of every document and an end mark, cut into pieces of at most ``capacity``.
 
     Only the first piece of a longer document is shorter than ``capacity``. A
-    null or empty text is one piece holding the end mark. ``ids_crc32`` is
-    over the piece's ids as little-endian unsigned 32-bit numbers.
+    null or empty text is one piece holding the end mark. ``ids`` are the
+    piece's own token ids.
     """
     folder = tokenizer_folder(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(folder)
         for batch in small_batches(batches):
-            rows = []
+            rows, every = [], array("I")
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.ids(text.as_py())
                 ids.append(END_OF_DOCUMENT)
-                data, n = memoryview(ids.tobytes()), len(ids)
+                every.extend(ids)
+                n = len(ids)
                 start, end = 0, n % capacity or min(n, capacity)
                 piece = 0
                 while start < n:
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(data[4 * start:4 * end])))
+                    rows.append((doc_id, piece, start, end - start))
                     start, end, piece = end, end + capacity, piece + 1
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+                ends = np.cumsum([0, *(r[3] for r in rows)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(every, np.int32)))
+                yield pa.RecordBatch.from_arrays([*columns, ids], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
 
@@ -179,10 +182,28 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
-    """One row per piece of ``docs`` (``doc_id``, ``text``) with its sequence and its place there."""
+    """One row per piece of ``docs`` (``doc_id``, ``text``) with its token ids, its sequence and its place there.
+
+    The ``ids`` of a sequence's pieces in the order of ``offset`` are the sequence.
+    """
     return packed(stored(token_pieces(docs, capacity, folder), "pieces"), capacity)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, over the ids as little-endian unsigned 32-bit numbers, in place of ``ids``."""
+    place = pieces.columns.index("ids")
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(place)
+            data, ends = np.asarray(ids.values).astype("<u4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.set_column(place, "ids_crc32", sums)
+
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "ids_crc32 long" for f in pieces.schema]
+    return pieces.mapInArrow(summed, ", ".join(columns))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens."""
-    return pack_documents(read_corpus(spark, root, "documents"))
+    """All documents packed into sequences of at most 1024 tokens, with a checksum for each piece's ids."""
+    return with_checksums(pack_documents(read_corpus(spark, root, "documents")))

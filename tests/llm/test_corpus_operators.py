@@ -68,7 +68,7 @@ def test_packing_is_gapless_and_whole(docs):
     sequences, found = defaultdict(list), defaultdict(int)
     for r in packing.pack_documents(docs, 256).collect():
         ids = texts[r["doc_id"]][0] + type(texts[0][0])("I", [2])
-        assert zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) == r["ids_crc32"]
+        assert ids[r["start"]:r["start"] + r["length"]].tolist() == r["ids"]
         assert r["piece"] == 0 or r["length"] == 256
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
         found[r["doc_id"]] += r["length"]
@@ -78,6 +78,14 @@ def test_packing_is_gapless_and_whole(docs):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_checksums_are_those_of_the_packed_ids(docs):
+    pieces = packing.pack_documents(docs, 256)
+    want = {(r["sequence_id"], r["offset"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in pieces.collect()}
+    summed = packing.with_checksums(pieces)
+    assert {(r["sequence_id"], r["offset"]): r["ids_crc32"] for r in summed.collect()} == want
+    assert summed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
 def test_ids_equal_those_of_the_tokenizer_file():
     from tokenizers import Tokenizer
 
