@@ -2,16 +2,19 @@
 
 A document counts towards every source that it reads like. A table of word
 frequencies by source, learnt from documents with a known source, gives each
-document its posterior membership. Nonnegative rates for the documents are
-then fitted by projected gradient steps, so that the tokens expected from
-every source match the targets. All of it is DataFrame expressions; only sums
-by source pass through the driver.
+document its posterior membership. Of all nonnegative rates for the documents
+with which the tokens expected from every source match the targets, those
+nearest to 1 are taken; Newton steps find them in a few passes. All of it is
+DataFrame expressions; only sums by source and pair of sources pass through
+the driver.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,10 @@ WORD_BUCKETS = 1024
 TRUST = 0.9
 #: A text counts as so many independent words of evidence at most.
 EVIDENCE = 20
-STEPS = 15
+#: Sources meet their targets to within this share of them.
+TOLERANCE = 1e-3
+#: Weight of staying near a rate of 1 against meeting the targets; it decides only where not all can be met.
+NEARNESS = 1e-6
 #: Default targets are the sources' token shares raised to this power, which lifts small sources.
 TEMPER = 0.7
 
@@ -74,7 +80,9 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] | None = None) -> Da
 
     ``targets`` gives a weight for each source, by default its tempered share
     of tokens; a source without a weight gets none, and one without documents
-    is left out. The corpus keeps its size in tokens. Returns for every
+    is left out. The corpus keeps its size in tokens. Targets that no rates
+    can meet together are approached as nearly as possible, with a warning in
+    the log. Returns for every
     distinct row of ``docs`` (``doc_id``, ``source``, ``text``) its
     ``doc_id``, ``source``, ``tokens``, ``expected_source`` (where its
     membership is largest), ``rate``, and ``copies``, the rate rounded up or
@@ -101,29 +109,59 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] | None = None) -> Da
 def _fitted_rate(found: DataFrame, sources: list[str], targets: dict[str, float] | None) -> str:
     """The fitted rate as an expression of ``member``.
 
-    Errors are taken relative to each source's tokens. Every membership sums
-    to one, so with this weighting a full gradient step never overshoots.
+    The rates nearest to 1 that meet the targets have the form max(0, 1 +
+    member . lift) with one lift for each source. The lifts minimise a convex
+    function whose slope is the sources' distance from their targets, plus
+    ``NEARNESS`` times their own square, which keeps them finite where targets
+    are out of reach. Each pass sums the function, its slope and its curvature.
     """
+    n = len(sources)
 
-    def totals(rate: str) -> list[float]:
-        row = found.withColumn("t", F.expr(f"tokens * copies * {rate}")).agg(
-            *[F.sum(F.col("t") * F.col("member")[k]) for k in range(len(sources))]).first()
-        return [x or 0.0 for x in row]
-
-    start = totals("1D")
-    weights = [x ** TEMPER for x in start] if targets is None else [
-        max(0.0, targets.get(s, 0.0)) if x else 0.0 for s, x in zip(sources, start)]
-    if not sum(weights):
+    def expression(lift: np.ndarray) -> str:
+        return f"greatest(0D, 1D + {' + '.join(f'member[{k}] * ({float(x)!r}D)' for k, x in enumerate(lift))})"
+
+    def sums(lift: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the sum of squared rates, the tokens of every source and the products of memberships where rates are positive."""
+        rated = found.where("tokens > 0").select("member", F.expr("tokens * copies").alias("t"), F.expr(expression(lift)).alias("rate"))
+        rows = rated.where("rate > 0").select("member", "t", "rate", F.posexplode("member").alias("k", "own")).groupBy("k").agg(
+            F.sum(F.expr("t * rate * rate * own")).alias("squares"), F.sum(F.expr("t * rate * own")).alias("tokens"),
+            *[F.sum(F.expr(f"t * own * member[{j}]")).alias(f"p{j}") for j in range(n)]).collect()
+        total, products = np.zeros(n), np.zeros((n, n))
+        for r in rows:
+            total[r["k"]], products[r["k"]] = r["tokens"], [r[f"p{j}"] for j in range(n)]
+        return sum(r["squares"] for r in rows) / 2, total, products
+
+    lift = np.zeros(n)
+    squares, total, products = sums(lift)
+    start = total
+    weights = np.array([x ** TEMPER if targets is None else max(0.0, targets.get(s, 0.0)) if x else 0.0
+                        for s, x in zip(sources, start)])
+    if not weights.sum():
         return "1D"
-    wanted = [sum(start) * w / sum(weights) for w in weights]
-    rate, now = "1D", start
-    for _ in range(STEPS):
-        slope = [(a - b) / c if c else 0.0 for a, b, c in zip(now, wanted, start)]
-        if max(map(abs, slope)) < 1e-3:
+    wanted = start.sum() * weights / weights.sum()
+    near, scale = NEARNESS * start, np.where(wanted > 0, wanted, np.maximum(start, 1.0))
+    while True:
+        value = squares - wanted @ lift + near @ lift ** 2 / 2
+        slope = total - wanted + near * lift
+        if (abs(slope) < TOLERANCE / 10 * scale).all():
+            break
+        root = np.sqrt(np.where(start > 0, start, 1.0))
+        curve = products / np.outer(root, root) + np.diag(np.where(start > 0, NEARNESS, 1.0))
+        step, size = -np.linalg.solve(curve, slope / root) / root, 1.0
+        while True:
+            squares, total, products = sums(lift + size * step)
+            moved = lift + size * step
+            gain = value - (squares - wanted @ moved + near @ moved ** 2 / 2)
+            if gain >= -1e-4 * size * (slope @ step) or size * abs(step).max() <= 1e-9 * (1 + abs(lift).max()):
+                break
+            size /= 2
+        lift = moved
+        if gain <= 1e-13 * abs(value):
             break
-        rate = f"greatest(0D, {rate} - ({' + '.join(f'member[{k}] * ({s!r}D)' for k, s in enumerate(slope))}))"
-        now = totals(rate)
-    return rate
+    missed = [s for s, a, b, c in zip(sources, total, wanted, scale) if abs(a - b) > TOLERANCE * c]
+    if missed:
+        logging.getLogger(__name__).warning("targets out of reach for %d sources, among them %s", len(missed), missed[:5])
+    return expression(lift)
 
 
 def mixed(docs: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:

@@ -185,6 +185,20 @@ def test_mixing_reaches_its_targets(docs):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_a_rare_source_beside_a_large_one_reaches_its_target(spark):
+    names = ["large"] * 700 + [f"s{k}" for k in range(8)] * 100 + ["rare"]
+    rows = [(k, " ".join(f"w{(k + j) % 50}" for j in range(50)), s) for k, s in enumerate(names)]
+    alike = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sources, table = mixing.word_table(alike)
+    found = stored(mixing.memberships(alike, sources, table), "memberships")
+    for targets in (None, dict.fromkeys(sources, 1.0)):
+        rate = mixing._fitted_rate(found, sources, targets)
+        before, after = (found.agg(*[F.sum(F.expr(f"tokens * copies * member[{k}] * {r}")) for k in range(len(sources))]).first()
+                         for r in ("1D", rate))
+        weights = [x ** mixing.TEMPER if targets is None else 1.0 for x in before]
+        assert list(after) == pytest.approx([sum(before) * w / sum(weights) for w in weights], rel=0.002)
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows = sorted((i, t or "") for i, t in docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text").collect())
     found = {r["doc_id"]: r for r in text_spots.fingerprints_after_edit(docs.dropDuplicates(["doc_id"])).collect()}
