@@ -119,10 +119,13 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
 
     The fit uses at most ``LABELLED_ROWS`` documents of each class, taken in
     the order of a hash of their ids; what is learnt is bounded, what is
-    scored is not. Without documents of both classes, general insults decide.
+    scored is not. Scores refer to the classes' shares among all usable
+    labels, however many of each are taken. Without documents of both classes,
+    general insults decide.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("labelled_id")).agg(
         F.max("toxic").alias("toxic"))
+    labelled = {int(r["toxic"]): r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     taken = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("labelled_id")).limit(LABELLED_ROWS) for k in (0, 1)]
     sample = docs.select("doc_id", "text").join(
         F.broadcast(taken[0].unionByName(taken[1])), F.col("doc_id") == F.col("labelled_id")).select(
@@ -146,8 +149,16 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Classifier:
     votes = np.zeros((len(rows), min(VOTERS, max(len(names), 1))))
     for k, r in enumerate(found):
         votes[k, [f for f in r if f < votes.shape[1]]] = 1
-    weights, intercept = _linear_classifier(found, label_model(votes, given, float(given.mean())), max(len(names), 1))
-    return Classifier({f: float(weights[k]) for f, k in names.items()}, intercept)
+    posterior = label_model(votes, given, float(given.mean()))
+    weights, intercept = _linear_classifier(found, posterior, max(len(names), 1))
+    stands_for = np.where(given, *[max(1.0, labelled[k] / LABELLED_ROWS) for k in (1, 0)])
+    return Classifier({f: float(weights[k]) for f, k in names.items()},
+                      intercept + _log_odds(posterior, stands_for) - _log_odds(posterior, np.ones(len(rows))))
+
+
+def _log_odds(posterior: np.ndarray, weight: np.ndarray) -> float:
+    """Log-odds of toxicity among documents that each stand for ``weight`` documents."""
+    return float(np.log(max(posterior @ weight, 1e-6) / max((1 - posterior) @ weight, 1e-6)))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -14,6 +14,7 @@ from navwright.llm import (
     languages, length_histogram, mixing, near_duplicates, packing, personal_data, similar_vectors, text_spots, toxicity, warc)
 from navwright.llm.tables import read_corpus, stored
 from navwright.llm.tokens import SPECIAL, Encoder, tokenizer_folder
+from support import data_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, sets string"
 
@@ -178,6 +179,15 @@ def test_held_out_toxicity_and_language(spark, small_root):
     assert named.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.97
 
 
+def test_scores_do_not_depend_on_how_many_labels_are_taken(spark, monkeypatch):
+    texts, labels = (read_corpus(spark, data_root("sf0.1"), name) for name in ("documents", "labels"))
+    clean, average = texts.join(labels.where("toxic = 0").select("doc_id"), "doc_id"), []
+    for rows in (6000, 350):
+        monkeypatch.setattr(toxicity, "LABELLED_ROWS", rows)
+        average.append(toxicity.score(clean, toxicity.learn(texts, labels, F.lit(True))).agg(F.avg("score")).first()[0])
+    assert abs(average[0] - average[1]) < 0.02
+
+
 def test_mixing_reaches_its_targets(docs):
     rates = mixing.mixing_rates(docs.where("doc_id < 500"), {"s0": 1.0, "s1": 2.0, "s2": 1.0})
     expected = dict(map(tuple, rates.groupBy("source").agg(F.sum(F.expr("tokens * rate"))).collect()))
