@@ -9,6 +9,7 @@ counted value, which spreads a hot fund over its investors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,7 +58,8 @@ def feed_vs_history_nav(feed_records: DataFrame, nav_history: DataFrame) -> Data
                          (F.col("feed_nav") - F.col("history_nav")).alias("difference"))
 
 
-def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds: DataFrame | None = None,
+                       carry: Sequence[str] = ()) -> DataFrame:
     """Each transaction priced at its fund's NAV on its date or the latest date before it.
 
     ``nav_history`` must be gap-filled (one row per calendar day between each
@@ -71,6 +73,7 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds:
 
     ``bounds`` (``amfi_code, _first, _last``) may be given when it is cheaper
     to get than from the filled history, such as from the valid landed rows.
+    ``carry`` names more columns of the transactions to keep.
     """
     if bounds is None:
         bounds = nav_history.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
@@ -82,7 +85,7 @@ def price_at_or_before(transactions: DataFrame, nav_history: DataFrame, bounds:
     days = nav_history.select("amfi_code", F.unix_date("date").alias("_lookup"), F.col("date").alias("nav_date"), "nav")
     out = priced.join(days, ["amfi_code", "_lookup"], "left")
     return out.select("transaction_id", "amfi_code", "transaction_date", "amount", "nav_date", "nav",
-                      (F.col("amount") / F.col("nav")).alias("units"))
+                      (F.col("amount") / F.col("nav")).alias("units"), *carry)
 
 
 def investors_per_fund_month(transactions: DataFrame, approximate: bool = False) -> DataFrame:
