@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navwright.operators import funds
 from navwright.operators.cleaners import normalize_text
+from navwright.operators.overlap import most_overlapping
 from navwright.operators.timeseries import observed_nav
+from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
 from navwright.sources.tables import read_table
 
@@ -39,3 +41,18 @@ def benchmark_name_variants(spark: SparkSession, root: str) -> DataFrame:
     of_funds = normalize_text(read_table(spark, root, "index_benchmarks").select("benchmark"))
     of_levels = normalize_text(read_table(spark, root, "index_levels").select("index_name"))
     return funds.name_variants(of_funds.union(of_levels), "benchmark_variant")
+
+
+def fund_overlap_top(spark: SparkSession, root: str) -> DataFrame:
+    """The five funds whose holdings overlap each fund's most."""
+    return most_overlapping(CleanInputs(spark, root).holdings)
+
+
+FUND_OVERLAP_TOP_SQL = q.with_ctes(q.CLEAN_HOLDINGS_CTE) + f""",
+weights AS (SELECT amfi_code, stock_name, sum({q.exact('holding_percent')}) AS weight FROM clean_holdings GROUP BY 1, 2),
+pairs AS (
+  SELECT a.amfi_code, b.amfi_code AS other_amfi_code, round(sum(least(a.weight, b.weight)), 4) AS overlap, count(*) AS shared_stocks
+  FROM weights a JOIN weights b ON a.stock_name = b.stock_name AND a.amfi_code <> b.amfi_code GROUP BY 1, 2)
+SELECT amfi_code, row_number() OVER (PARTITION BY amfi_code ORDER BY overlap DESC, other_amfi_code) AS position,
+       other_amfi_code, CAST(overlap AS DOUBLE) AS overlap_percent, shared_stocks
+FROM pairs QUALIFY position <= 5"""

@@ -6,7 +6,7 @@ import statistics
 
 import pytest
 
-from navwright.operators import funds, quality
+from navwright.operators import funds, overlap, quality
 from navwright.operators.timeseries import clean_nav_history, daily_nav
 from navwright.plans import reports, star
 from navwright.plans.funds import fund_risk_profile
@@ -105,3 +105,20 @@ def test_daily_nav_equals_the_full_history_and_reads_less(spark, odd_root):
         scans = [line for line in plan.splitlines() if "ReadSchema" in line and "nav:string" in line]
         assert scans and not any("fund_house" in line for line in scans)
     assert reports.latest_nav_per_fund(spark, odd_root)._jdf.queryExecution().executedPlan().toString().count("Generate") == 0
+
+
+def test_overlaps_match_all_pairs_when_every_fund_holds_one_stock(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK", 8)
+    chance, weights = random.Random(9), {}
+    for code in range(1, 90):
+        group = code % 6
+        weights[code] = {"Common": chance.choice((1.0, 2.5)), **{f"S{group}-{k}": chance.choice((3.0, 7.25, 12.125)) for k in range(chance.randrange(6))}}
+    weights[90] = {"Alone": 9.0}
+    rows = [(c, stock, w / 2) for c, own in weights.items() for stock, w in own.items() for _ in range(2)]
+    want = set()
+    for a, mine in weights.items():
+        pairs = [(-sum(min(w, theirs[s]) for s, w in mine.items() if s in theirs), b, len(mine.keys() & theirs.keys()))
+                 for b, theirs in weights.items() if b != a and mine.keys() & theirs.keys()]
+        want |= {(a, k, b, -total, shared) for k, (total, b, shared) in enumerate(sorted(pairs)[:5], 1)}
+    got = overlap.most_overlapping(spark.createDataFrame(rows, "amfi_code long, stock_name string, holding_percent double"))
+    assert {tuple(r) for r in got.collect()} == {(a, k, b, round(t, 4), s) for a, k, b, t, s in want}
