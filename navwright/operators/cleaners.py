@@ -203,16 +203,17 @@ def standardize_transactions(raw: DataFrame) -> DataFrame:
     return typed.withColumn("_valid", valid)
 
 
-def transaction_order(df: DataFrame) -> list[Column]:
-    """Landing time, then the landed columns in column order, nulls last."""
-    return row_order(df, ["landed_at"], exclude=["_code", "_type", "_date", "_amount", "_valid"])
+def transaction_order() -> list[Column]:
+    """Landing time. Rows with one id and landing time are copies, so no other column is needed to tell them apart."""
+    return [F.col("landed_at").asc_nulls_last()]
 
 
-def shape_transactions(typed: DataFrame) -> DataFrame:
+def shape_transactions(typed: DataFrame, *also: str) -> DataFrame:
+    """The columns of cleaned transactions, and ``also`` others."""
     return typed.select(
         "transaction_id", "investor_id", F.col("_code").alias("amfi_code"),
         F.col("_type").alias("transaction_type"), F.col("_date").alias("transaction_date"),
-        F.col("_amount").alias("amount"), restrict_kyc(F.col("kyc_status")).alias("kyc_status"), "state")
+        F.col("_amount").alias("amount"), restrict_kyc(F.col("kyc_status")).alias("kyc_status"), "state", *also)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -221,7 +222,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Codes unknown to the fund master stay; ``state`` is not validated.
     """
     typed = standardize_transactions(raw)
-    first = keep_first(typed, ["transaction_id"], transaction_order(typed), valid="_valid")
+    first = keep_first(typed, ["transaction_id"], transaction_order(), valid="_valid")
     return shape_transactions(first)
 
 

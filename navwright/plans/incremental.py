@@ -10,12 +10,13 @@ under the cleaning rules:
 - dates outside a fund's range extend it, with the days between filled;
 - the metadata fill is redone for the affected funds only.
 
-The target keeps two tables per run: the kept observations (with their own
-metadata, needed to redo the fill) and the filled history. Both are written
-under a new run number; the high-water mark is written last and is the
-commit. A rerun before the mark is written replaces the half-written run; a
-repeated run finds no new rows and changes nothing. Unaffected funds are
-carried over by a join on the fund key, never recomputed.
+The target keeps two tables by calendar month: the kept observations (with
+their own metadata, needed to redo the fill) and the filled history. A run
+reads the affected funds, and writes only months in which something changed:
+one new day rewrites its own month, and the files of all others stay. Both
+tables are published under a new run number; the high-water mark is written
+last and is the commit. A rerun before that replaces the half-written run; a repeated
+run finds no new rows and changes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from navwright.operators.dedup import keep_first
 from navwright.operators.timeseries import NAV_HISTORY_COLUMNS, fill_daily, nav_keep_order, observed_nav
+from navwright.session import checkpoint_root
 from navwright.streaming import versioned
 
 OBSERVED = "observed"
@@ -58,31 +60,46 @@ def merge_landed_nav(spark: SparkSession, nav_rows: DataFrame, target: str, up_t
     if new_mark is None:
         return read_history(spark, target)
 
-    incoming = observed_nav(new)
+    checkpoint_root(spark)
+    observed_at, history_at, next_run = f"{target}/{OBSERVED}", f"{target}/{HISTORY}", run + 1
+    incoming = observed_nav(new).checkpoint()
     affected = incoming.select("amfi_code").distinct()
-    next_run = run + 1
-    if run == 0:
-        observed = incoming
-        history = fill_daily(observed.drop("landed_at"))
-    else:
-        prev_obs = versioned.read_key(spark, target, OBSERVED, run)
-        prev_hist = versioned.read_key(spark, target, HISTORY, run)
-        touched = prev_obs.join(affected, "amfi_code", "left_semi").unionByName(incoming)
-        merged = keep_first(touched, ["amfi_code", "date"], nav_keep_order())
-        observed = prev_obs.join(affected, "amfi_code", "left_anti").unionByName(merged)
-        history = prev_hist.join(affected, "amfi_code", "left_anti").unionByName(
-            fill_daily(merged.drop("landed_at")).select(*NAV_HISTORY_COLUMNS))
-    versioned.write_key(observed, target, OBSERVED, next_run)
-    versioned.write_key(history.select(*NAV_HISTORY_COLUMNS), target, HISTORY, next_run)
+    observed = versioned.read_months(spark, observed_at, run) if run else None
+    history = versioned.read_months(spark, history_at, run) if run else None
+    merged = incoming
+    if observed is not None:
+        earlier = observed.join(affected, "amfi_code", "left_semi")
+        merged = keep_first(earlier.unionByName(incoming), ["amfi_code", "date"], nav_keep_order()).checkpoint()
+    filled = fill_daily(merged.drop("landed_at")).select(*NAV_HISTORY_COLUMNS).checkpoint()
+    _publish(merged, observed, affected, observed_at, next_run)
+    _publish(filled, history, affected, history_at, next_run)
     mark_row = spark.createDataFrame([(new_mark if mark is None else max(mark, new_mark),)], "landed_at timestamp")
     versioned.write_key(mark_row, target, MARK, next_run)
     return read_history(spark, target)
 
 
+def _sums(rows: DataFrame) -> DataFrame:
+    """Number and checksum of the rows of each month."""
+    return rows.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")).alias("sum"))
+
+
+def _publish(new: DataFrame, table: DataFrame | None, affected: DataFrame, path: str, run: int) -> None:
+    """Replace the affected funds' rows by ``new`` in every month where they differ."""
+    if table is None:
+        versioned.publish_months(new, path, run, versioned.months_of(new))
+        return
+    earlier = table.join(affected, "amfi_code", "left_semi")
+    months = [r["month"] for r in _sums(new).exceptAll(_sums(earlier.select(*new.columns))).select("month").collect()]
+    in_months = F.trunc("date", "month").isin(months)
+    others = table.where(in_months).join(affected, "amfi_code", "left_anti").select(*new.columns)
+    versioned.publish_months(new.where(in_months).unionByName(others), path, run, months)
+
+
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     run = _latest(spark, target, MARK)
     if run is None:
         return spark.createDataFrame([], "date date, amfi_code bigint, scheme_label string, scheme_name string, "
                                          "fund_house string, scheme_type string, scheme_category string, "
                                          "nav double, nav_filled_flag boolean")
-    return versioned.read_key(spark, target, HISTORY, run)
+    return versioned.read_months(spark, f"{target}/{HISTORY}", run).select(*NAV_HISTORY_COLUMNS)

@@ -12,7 +12,7 @@ from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
 from navwright.session import run_path
 from navwright.sources import payloads as p
-from navwright.sources.sinks import read_by_key_summary, write_by_key, write_table
+from navwright.sources.sinks import key_manifest, read_by_key_summary, write_by_key, write_table
 from navwright.sources.tables import read_table
 
 
@@ -51,6 +51,18 @@ def ingest_nav_payloads(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/fetch_summary")
 
 
+def nav_output_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every fund's parsed payload rows to an output of its own, newest first, and tell where each lies.
+
+    The manifest is read back from the outputs and written beside them. A
+    rerun with the same ``out`` replaces both.
+    """
+    out = out or run_path(spark, "navwright", "nav_outputs")
+    write_by_key(p.parse_nav_history(_payloads(spark, root)), f"{out}/nav_by_fund", "scheme_code", "date")
+    write_table(key_manifest(spark, f"{out}/nav_by_fund", "scheme_code", "date"), f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
+
+
 _JSON_OK = "json_valid(body) AND coalesce(json_array_length(json_extract(body, '$.data')), 0) > 0"
 
 PARSED_PAYLOAD_CTE = f"""

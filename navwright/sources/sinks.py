@@ -20,8 +20,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, quotes doubled, replacing any earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV with a header, quotes doubled and outer spaces kept, replacing any earlier output at ``path``."""
+    df.write.mode("overwrite").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_by_key(df: DataFrame, path: str, key: str, newest_first: str) -> None:
@@ -67,3 +67,10 @@ def write_staging(cleaned: dict[str, DataFrame], root: str, with_csv: bool = Tru
             write_csv(df, f"{root}/csv/{name}")
         paths[name] = f"{root}/staging/{name}"
     return paths
+
+
+def key_manifest(spark: SparkSession, path: str, key: str, date: str) -> DataFrame:
+    """Where ``write_by_key`` put each key's rows, and what is there: ``output_path``, rows, oldest and newest date."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1)
+    return spark.read.parquet(path).select(F.col(key).cast("bigint").alias(key), folder.alias("output_path"), date).groupBy(
+        key, "output_path").agg(F.count(F.lit(1)).alias("records_written"), F.min(date).alias("oldest_date"), F.max(date).alias("newest_date"))

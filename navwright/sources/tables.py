@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,18 +56,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A landed CSV with a header, every column as text, doubled quotes unescaped.
+def read_csv_dataset(spark: SparkSession, path: str, place: str | None = None) -> DataFrame:
+    """A landed CSV with a header, every column as text, doubled quotes unescaped, line breaks inside quotes kept.
 
-    Columns bind by header name (no positional schema), and a value that is
+    Columns bind by header name, and a value that is
     exactly one of the common null spellings becomes null, as a typical CSV
-    reader does before any cleaning. A missing file is an error.
+    reader does before any cleaning. A missing file is an error, as are parts of one dataset with differing headers.
+    ``place`` names a column to add that orders the rows as they stand in the files.
+
+    Each file is read by one task, since a line break may be part of a value;
+    land large datasets as folders of many files. Where a file's rows end in
+    CR LF, one inside a value is read as LF.
     """
     from navwright.functions.text import NULL_TOKENS
 
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    return raw.select(*[F.when(F.col(f"`{c}`").isin(*NULL_TOKENS), F.lit(None).cast("string"))
-                        .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    raw = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=True, enforceSchema=False).csv(path)
+    values = [F.when(F.col(f"`{c}`").isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
+              for c in raw.columns]
+    return raw.select(*values, *([_source_order().alias(place)] if place else []))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``write_csv`` wrote at ``path``, with the types that it had; an empty text is quoted there, a null is not."""
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=True, nullValue="\0").csv(path)
+
+
+def _source_order() -> Column:
+    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
 
 
 def with_source_order(df: DataFrame) -> DataFrame:
@@ -77,8 +92,7 @@ def with_source_order(df: DataFrame) -> DataFrame:
     their files; this struct orders by file path, then block start, then a
     monotonically increasing id taken at the scan.
     """
-    return df.withColumn("_source_order", F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+    return df.withColumn("_source_order", _source_order())
 
 
 @dataclass

@@ -1,11 +1,10 @@
 """Each fund's latest NAV from daily feed files arriving as a stream.
 
-Feed files are read whole (one row per file) so that line numbers can be
-restored by position; a daily feed file is bounded in size, so one file per
-row is safe. Each batch's records are reduced to one best row per fund
-(latest date, then greatest file name and line number) and merged with the
-table left by earlier batches under the same rule. The rule is idempotent,
-so a file landed twice changes nothing.
+Files are read by line, and large ones in pieces; a line's place is its
+piece's start in the file and its rank there. Each batch's records are reduced
+to one best row per fund (latest date, then greatest file name and last line)
+and merged with the table left by earlier batches under the same rule. The
+rule is idempotent, so a file landed twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,20 +17,15 @@ from navwright.sources.feed import feed_nav_records, parse_nav_feed
 from navwright.streaming import versioned
 
 LATEST = "latest"
-# A feed file's name is the last part of its path.
+#: A feed file's name is the last part of its path, unless the caller says otherwise.
 FEED_FILE_NAME = r"([^/]+)$"
 
 
-def feed_lines(files: DataFrame, path_column: str = "_path") -> DataFrame:
-    """One row per line of whole-file rows: ``file_name``, 1-based ``line_no`` and ``line``.
-
-    A trailing line break does not make an extra line.
-    """
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(
-        F.regexp_extract(F.col(path_column), FEED_FILE_NAME, 1).alias("file_name"),
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+def feed_lines(lines: DataFrame, file_name: str = FEED_FILE_NAME) -> DataFrame:
+    """``file_name``, ``line_no`` (which only orders the lines of a file) and ``line`` of lines with ``_path`` and ``_start``."""
+    return lines.select(F.regexp_extract("_path", file_name, 1).alias("file_name"),
+                        F.struct("_start", F.monotonically_increasing_id().alias("_rank")).alias("line_no"),
+                        F.col("value").alias("line"))
 
 
 def best_per_fund(records: DataFrame) -> DataFrame:
@@ -42,9 +36,9 @@ def best_per_fund(records: DataFrame) -> DataFrame:
     return best.select("amfi_code", "_b.date", "_b.nav", "_b.file_name", "_b.line_no")
 
 
-def _process(spark: SparkSession, target: str):
+def _process(spark: SparkSession, target: str, file_name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = feed_nav_records(parse_nav_feed(feed_lines(batch)))
+        records = feed_nav_records(parse_nav_feed(feed_lines(batch, file_name)))
         candidates = best_per_fund(records)
         previous = versioned.latest_below(spark, target, LATEST, batch_id)
         if previous is not None:
@@ -54,13 +48,18 @@ def _process(spark: SparkSession, target: str):
 
 
 def start_feed_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start reading feed text files under ``source`` (any depth) into the latest-NAV table ``target``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      file_name: str = FEED_FILE_NAME) -> StreamingQuery:
+    """Start reading feed text files under ``source`` (any depth) into the latest-NAV table ``target``.
+
+    ``file_name`` is a pattern whose first group finds a feed file's name in its path.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source).withColumn("_path", F.col("_metadata.file_path"))
-    writer = stream.writeStream.foreachBatch(_process(spark, target)).option("checkpointLocation", checkpoint)
+    stream = reader.load(source).select("value", F.col("_metadata.file_path").alias("_path"),
+                                         F.col("_metadata.file_block_start").alias("_start"))
+    writer = stream.writeStream.foreachBatch(_process(spark, target, file_name)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -7,11 +7,10 @@ merged into the table under the same rule. A later payload replaces a day's
 NAV but never removes a day. Unparseable payloads are skipped by the parser
 without stopping the stream.
 
-The table is partitioned by the month of the observation. A payload carries
-only its newest observations, so a batch touches few months; only those
-months are read, merged and replaced (dynamic partition overwrite), so the
-cost of a batch follows the batch, not the table. The merge rule is
-idempotent, so a replayed batch rewrites the same months with the same rows.
+The table is kept by the month of the observation. A payload carries only
+its newest observations, so a batch touches few months; only those are read,
+merged and written anew, and one small write publishes them all together. A
+stop at any point leaves the table as it was, and the replayed batch writes the same months again.
 """
 
 from __future__ import annotations
@@ -38,16 +37,11 @@ def _process(spark: SparkSession, target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_nav_history(batch).where(F.col("date").isNotNull() & (F.col("nav") > 0))
         rows = newest_fetch(parsed.select(F.col("scheme_code").alias("amfi_code"), "date", "nav", "fetched_at"))
-        rows = rows.withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
-        if versioned.exists(spark, target):
-            # The batch's months, at most one value per calendar month, as literals that prune the other partitions.
-            touched = [r["month"] for r in rows.select("month").distinct().collect()]
-            current = spark.read.parquet(target).where(F.col("month").isin(touched)).select(*NAV_COLUMNS, "month")
-            rows = rows.unionByName(current)
-        merged = newest_fetch(rows.drop("month")).withColumn("month", F.trunc("date", "month"))
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(target))
+        rows = rows.checkpoint(eager=True)
+        months = versioned.months_of(rows)
+        current = versioned.read_months(spark, target, batch_id - 1, months)
+        merged = rows if current is None else newest_fetch(rows.unionByName(current.select(*NAV_COLUMNS)))
+        versioned.publish_months(merged, target, batch_id, months)
     return handle
 
 
@@ -65,6 +59,8 @@ def start_payload_stream(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def nav_table(spark: SparkSession, target: str) -> DataFrame:
-    if not versioned.exists(spark, target):
+    keys = versioned.committed_keys(spark, target, versioned.PUBLISHED)
+    table = versioned.read_months(spark, target, keys[-1]) if keys else None
+    if table is None:
         return spark.createDataFrame([], "amfi_code bigint, date date, nav double, fetched_at timestamp")
-    return spark.read.parquet(target).select(*NAV_COLUMNS)
+    return table.select(*NAV_COLUMNS)

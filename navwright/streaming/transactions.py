@@ -1,10 +1,9 @@
 """Streaming transaction cleaning: each transaction id emitted once, and monthly totals by type.
 
 Landed transaction files are read as a stream with a declared schema, in
-landing order. Each micro-batch is validated and standardised exactly as
-the batch cleaner does, reduced to the first valid row per id within the
-batch, and anti-joined against the ids emitted by earlier batches (the
-emitted table is the memory of seen ids across the whole stream). Rows are
+landing order. Rows are validated and standardised exactly as the batch
+cleaner does. The stream's state remembers every id with its first valid row
+and the batch it came in, so a batch reads no earlier output. Rows are
 never dropped for lateness: a transaction landing years after its date
 still counts and updates the month it belongs to.
 """
@@ -17,8 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from navwright.functions import exact, round_half_away
-from navwright.operators.cleaners import shape_transactions, standardize_transactions, transaction_order
-from navwright.operators.dedup import keep_first
+from navwright.operators.cleaners import shape_transactions, standardize_transactions
 from navwright.streaming import versioned
 
 LANDED_TRANSACTION_SCHEMA = T.StructType(
@@ -30,42 +28,39 @@ EMITTED = "emitted"
 MONTHLY = "monthly"
 
 
-def first_new_transactions(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Cleaned rows of ids first seen in this batch.
+def first_new_transactions(landed: DataFrame) -> DataFrame:
+    """Cleaned rows of a stream of landed ones, each id once: in the batch that holds its first valid row.
 
-    Earlier ids are looked up only for this batch's ids: the emitted history
-    is semi-joined against the batch's (small) id set, which adaptive
-    execution broadcasts after measuring it, so the history is scanned but
-    never shuffled; the small result is then anti-joined with the batch.
+    The time of the batch is the same for all its rows and kept when it is
+    replayed. An id is new where the first batch with it is also the latest.
     """
-    typed = standardize_transactions(batch)
-    first = shape_transactions(keep_first(typed, ["transaction_id"], transaction_order(typed), valid="_valid"))
-    seen = versioned.read_keys_below(spark, target, EMITTED, batch_id)
-    if seen is not None:
-        ids = first.select("transaction_id")
-        already = seen.select("transaction_id").join(ids, "transaction_id", "left_semi")
-        first = first.join(already, "transaction_id", "left_anti")
-    return first
+    cleaned = shape_transactions(standardize_transactions(landed).where("_valid"), "landed_at")
+    rest = [c for c in cleaned.columns if c not in ("transaction_id", "landed_at")]
+    first = cleaned.withColumn("_batch", F.current_timestamp()).groupBy("transaction_id").agg(
+        F.min_by(F.struct(*rest), "landed_at").alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+    return first.where("_first = _latest").select("transaction_id", "_row.*")
 
 
 def monthly_totals(rows: DataFrame) -> DataFrame:
-    """Count and exact amount per (year, month, type) of cleaned rows."""
+    """Count and amount per (year, month, type) of cleaned rows; what the exact amount cannot hold is added beside it."""
+    rest = F.col("amount") - exact(F.col("amount")).cast("double")
     return rows.groupBy(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"),
                         "transaction_type").agg(
-        F.count(F.lit(1)).alias("transaction_count"), F.sum(exact(F.col("amount"))).alias("amount_exact"))
+        F.count(F.lit(1)).alias("transaction_count"), F.sum(exact(F.col("amount"))).alias("amount_exact"),
+        F.sum(rest).alias("amount_rest"))
 
 
 def _process(spark: SparkSession, target: str, with_monthly: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        emitted = first_new_transactions(spark, batch, target, batch_id)
-        versioned.write_key(emitted, target, EMITTED, batch_id)
+        versioned.write_key(batch, target, EMITTED, batch_id)
         if with_monthly:
             delta = monthly_totals(versioned.read_key(spark, target, EMITTED, batch_id))
             previous = versioned.latest_below(spark, target, MONTHLY, batch_id)
             if previous is not None:
                 delta = delta.unionByName(versioned.read_key(spark, target, MONTHLY, previous))
             merged = delta.groupBy("year", "month", "transaction_type").agg(
-                F.sum("transaction_count").alias("transaction_count"), F.sum("amount_exact").alias("amount_exact"))
+                F.sum("transaction_count").alias("transaction_count"), F.sum("amount_exact").alias("amount_exact"),
+                F.sum("amount_rest").alias("amount_rest"))
             versioned.write_key(merged, target, MONTHLY, batch_id)
     return handle
 
@@ -82,7 +77,7 @@ def start_transaction_stream(spark: SparkSession, source: str, target: str, chec
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(_process(spark, target, with_monthly)).option(
+    writer = first_new_transactions(stream).writeStream.outputMode("update").foreachBatch(_process(spark, target, with_monthly)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -106,4 +101,5 @@ def monthly_by_type(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     latest = versioned.read_key(spark, target, MONTHLY, keys[-1])
     return latest.select("year", "month", "transaction_type", F.col("transaction_count").cast("bigint"),
-                         round_half_away(F.col("amount_exact"), 2).alias("total_amount"))
+                         F.when(F.col("amount_rest") == 0, round_half_away(F.col("amount_exact"), 2)).otherwise(
+                             F.round(F.col("amount_exact").cast("double") + F.col("amount_rest"), 2)).alias("total_amount"))

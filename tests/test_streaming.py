@@ -1,15 +1,17 @@
 """Streams and the incremental merge on small landed folders: stop, restart and repeat give the batch answer."""
 
 import datetime as dt
+import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from navwright.operators import cleaners
 from navwright.operators.reports import monthly_transactions_by_type
 from navwright.operators.timeseries import clean_nav_history
 from navwright.plans.incremental import merge_landed_nav, read_history
-from navwright.streaming import feed, payloads, transactions
+from navwright.streaming import feed, payloads, transactions, versioned
 from support import canon_rows
 
 T = dt.datetime
@@ -85,6 +87,48 @@ def test_feed_stream_latest_ignores_repeated_files(spark):
     assert got == [(100101, dt.date(2026, 1, 2), 11.0)]
 
 
+@pytest.mark.parametrize("pattern, path", [(feed.FEED_FILE_NAME, "{name}"), ("name=([^/]+)/", "name={name}/part-0.txt")])
+def test_the_last_line_of_the_greatest_file_gives_the_nav(spark, tmp_path, pattern, path):
+    day = "02-Jan-2026"
+    files = {f"navall_20260102_0{k}.txt": [f"1;X;-;A;{k}.5;{day}", f"2;X;-;B;{k}.0;{day}", f"1;X;-;A;{k}.25;{day}"] for k in (2, 0, 3, 1)}
+    files["navall_20260102_04.txt"] = [f"3;X;-;C;7;{day}"] * 3000 + [f"3;X;-;C;9;{day}"]
+    for name, lines in files.items():
+        file = tmp_path / "landing" / path.format(name=name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        feed.start_feed_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/t", f"{tmp_path}/cp", max_files_per_trigger=2,
+                               file_name=pattern).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r["amfi_code"]: r["nav"] for r in feed.latest_nav(spark, f"{tmp_path}/t").collect()} == {1: 3.25, 2: 3.0, 3: 9.0}
+
+
+def test_huge_amounts_stay_in_the_monthly_totals(spark, tmp_path):
+    files = [[("A", "I", "1", "SIP", "2024-01-05", amount, None, None, T(2024, 1, 6))] for amount in ("1e21",)]
+    files.append([(k, "I", "1", "SIP", "2024-01-09", "2.5", None, None, T(2024, 1, 9)) for k in ("B", "C")])
+    land(spark, files, TXN_SCHEMA, f"{tmp_path}/landing")
+    transactions.start_transaction_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/t", f"{tmp_path}/cp", with_monthly=True,
+                                          max_files_per_trigger=1).awaitTermination()
+    row = transactions.monthly_by_type(spark, f"{tmp_path}/t").first()
+    assert (row["transaction_count"], row["total_amount"]) == (3, 1e21)
+
+
+def test_a_half_written_version_changes_nothing(spark, tmp_path):
+    table, jan, feb = str(tmp_path), dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = spark.createDataFrame([(jan, 1), (dt.date(2024, 2, 9), 2)], "date date, v int")
+    versioned.publish_months(rows, table, 0, [jan, feb])
+    files = sorted(tmp_path.glob("months=0/**/*.parquet"))
+    new = spark.createDataFrame([(dt.date(2024, 2, 9), 3)], "date date, v int")
+    new.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(f"{table}/months=1")  # stopped here
+    assert {r["v"] for r in versioned.read_months(spark, table, 1).collect()} == {1, 2}
+    versioned.publish_months(new, table, 1, [feb])
+    assert {r["v"] for r in versioned.read_months(spark, table, 1).collect()} == {1, 3}
+    assert {r["v"] for r in versioned.read_months(spark, table, 0).collect()} == {1, 2}
+    assert files == sorted(tmp_path.glob("months=0/**/*.parquet"))
+
+
 def test_incremental_merge_equals_full_clean(spark):
     schema = ("scheme_code long, scheme_label string, scheme_name string, fund_house string, scheme_type string, "
               "scheme_category string, date string, nav string, landed_at timestamp")
@@ -100,7 +144,16 @@ def test_incremental_merge_equals_full_clean(spark):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
     for cut in (T(2024, 1, 5), T(2024, 2, 15), None):
         merge_landed_nav(spark, raw, target, up_to=cut)
+    runs = len(glob.glob(f"{target}/history/months=*"))
     merge_landed_nav(spark, raw, target)
+    assert len(glob.glob(f"{target}/history/months=*")) == runs == 3
     merged = read_history(spark, target)
     assert canon_rows(merged.collect()) == canon_rows(clean_nav_history(raw).collect())
     assert merged.where(F.col("amfi_code") == 1).count() == 8
+    later = raw.limit(1).select(*[F.lit(v).cast(raw.schema[c].dataType).alias(c) for c, v in zip(raw.columns, (
+        2, None, "Other", None, None, None, "2024-02-03", "6", T(2024, 4, 1)))])
+    merge_landed_nav(spark, raw.union(later), target)
+    assert canon_rows(read_history(spark, target).collect()) == canon_rows(clean_nav_history(raw.union(later)).collect())
+    merge_landed_nav(spark, raw.union(later).union(later.withColumn("date", F.lit("2024-02-04")).withColumn(
+        "landed_at", F.lit(T(2024, 5, 1)))), target)
+    assert glob.glob(f"{target}/history/months=5/month=*") == [f"{target}/history/months=5/month=2024-02-01"]
