@@ -87,7 +87,8 @@ def publish_months(df: DataFrame, root: str, version: int, months: Sequence[dt.d
     spark = df.sparkSession
     earlier = _published(spark, root, version - 1)
     if months:
-        df.withColumn("month", F.trunc(date, "month")).write.mode("overwrite").partitionBy("month").parquet(f"{root}/{MONTHS}={version}")
+        by_month = df.withColumn("month", F.trunc(date, "month")).hint("rebalance", "month")
+        by_month.write.mode("overwrite").partitionBy("month").parquet(f"{root}/{MONTHS}={version}")
     held = earlier | dict.fromkeys(months, version)
     write_key(spark.createDataFrame(list(held.items()), "month date, version long").coalesce(1), root, PUBLISHED, version)
 
