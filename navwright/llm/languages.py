@@ -7,7 +7,6 @@ best, and a penalty on each further language decides which ones it holds.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,6 @@ UNKNOWN = "und"
 PENALTY = 3.0
 HELD_OUT = 1
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass(frozen=True)
 class Languages:
@@ -54,7 +51,7 @@ def learn(docs: DataFrame, usable: Column) -> Languages:
     At most ``LEARNT_ROWS`` documents of a language are read for its table,
     in the order of a hash of their ids.
     """
-    named = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    named = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = 1_000_003
     sample = named.join(F.broadcast(sizes), "lang").where(
@@ -84,7 +81,10 @@ def _shares(likelihood: np.ndarray, first: np.ndarray, share: np.ndarray, steps:
 
 
 def mixtures(data: np.ndarray, bounds: np.ndarray, languages: Languages) -> np.ndarray:
-    """The share of each language in each text; all zero for a text without words."""
+    """The share of each language in each text; all zero for a text without words.
+
+    A text's set of languages grows by its next likeliest one for as long as that makes good its penalty.
+    """
     out = np.zeros((len(bounds) - 1, len(languages.names)))
     if not len(data):
         return out
@@ -103,13 +103,16 @@ def mixtures(data: np.ndarray, bounds: np.ndarray, languages: Languages) -> np.n
     first, n = first[:-1][filled], np.diff(first)[filled]
     share, _ = _shares(likelihood, first, np.full((len(filled), len(languages.names)), 1 / len(languages.names)), 6)
     order, best = np.argsort(-share, axis=1, kind="stable"), np.full(len(filled), -np.inf)
-    for size in range(1, min(len(languages.names), 4) + 1):
+    gaining = np.ones(len(filled), bool)
+    for size in range(1, len(languages.names) + 1):
         within = np.full_like(share, 1e-12)
         np.put_along_axis(within, order[:, :size], np.maximum(np.take_along_axis(share, order[:, :size], 1), 1e-3), 1)
         fitted, log = _shares(likelihood, first, within / within.sum(1, keepdims=True), 2 if size > 1 else 0)
         log = log - PENALTY * size * np.log(n + 1)
-        out[filled[log > best]] = fitted[log > best]
-        best = np.maximum(best, log)
+        gaining &= log > best
+        if not gaining.any():
+            break
+        out[filled[gaining]], best[gaining] = fitted[gaining], log[gaining]
     return np.where(out < 1e-6, 0, out)
 
 
@@ -128,7 +131,7 @@ def predict(docs: DataFrame, languages: Languages) -> DataFrame:
                 shares = mixtures(data, bounds, languages) if languages.names else np.zeros((end - row, 1))
                 for text, share in zip(texts.slice(row, end - row), shares):
                     k = int(share.argmax())
-                    known = share[k] > 0 and _LETTER.search(text.as_py() or "") is not None
+                    known = share[k] > 0 and any(map(str.isalpha, text.as_py() or ""))
                     names.append(languages.names[k] if known else UNKNOWN)
                     scores.append(min(1.0, float(share[k])) if known else 0.0)
                     found.append(",".join(f"{languages.names[j]}:{share[j]:.3f}" for j in np.argsort(-share, kind="stable")

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navwright.llm.tables import read_corpus, stored
+from navwright.llm.tables import read_corpus, stored, unused_name
 
 #: The word table is learnt from about this many documents.
 LEARNT_ROWS = 20_000
@@ -166,9 +166,10 @@ def _fitted_rate(found: DataFrame, sources: list[str], targets: dict[str, float]
 
 def mixed(docs: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with every row repeated or left out as its rate says; all columns stay."""
-    rates = mixing_rates(docs, targets).groupBy(F.col("doc_id").alias("rated_id")).agg(F.max("copies").alias("rated_copies"))
-    return docs.join(rates, docs["doc_id"].eqNullSafe(F.col("rated_id"))).withColumn(
-        "rated_copies", F.explode(F.array_repeat(F.lit(0), F.col("rated_copies")))).select(*docs.columns)
+    rated_id, copies = unused_name(docs, "rated_id"), unused_name(docs, "rated_copies")
+    rates = mixing_rates(docs, targets).groupBy(F.col("doc_id").alias(rated_id)).agg(F.max("copies").alias(copies))
+    return docs.join(rates, docs["doc_id"].eqNullSafe(F.col(rated_id))).withColumn(
+        copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).select(*docs.columns)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

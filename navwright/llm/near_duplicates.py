@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navwright.llm.shingling import mix, shingle_hashes, shingle_sets, slices, word_hashes
-from navwright.llm.tables import broadcast_if_small, components, read_corpus, small_batches, stored
+from navwright.llm.tables import broadcast_if_small, components, read_corpus, small_batches, stored, unused_name
 
 #: A pair at the least similarity of 0.8 shares one of 32 bands of 5 values except once in 300,000.
 BANDS = 32
@@ -179,8 +179,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     """
     groups = near_duplicates(docs, width, percent).groupBy("doc_id").agg(
         F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("doc_id is not null and (not kept or n > 1)")
-    marked = stored(groups.select(F.col("doc_id").alias("marked_id"), "kept"), "repeated-documents")
-    same = F.col("doc_id").cast("long") == F.col("marked_id")
+    marked_id = unused_name(docs, "marked_id")
+    marked = stored(groups.select(F.col("doc_id").alias(marked_id), "kept"), "repeated-documents")
+    same = docs["doc_id"].cast("long") == F.col(marked_id)
     rest, again = docs.join(broadcast_if_small(marked), same, "left_anti"), marked.where("kept")
     if again.isEmpty():
         return rest

@@ -48,6 +48,14 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``: a fixed split into folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
