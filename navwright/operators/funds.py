@@ -119,3 +119,20 @@ def assets_per_folio(aum: DataFrame, folios: DataFrame) -> DataFrame:
         (F.col("aum_crore") * 10_000_000 / F.col("folio_count")).alias("aum_per_folio"),
     ).withColumn("previous_aum_per_folio", previous).withColumn("growth_percent", (
         F.col("aum_per_folio") - F.col("previous_aum_per_folio")) * 100 / F.col("previous_aum_per_folio"))
+
+
+def rolling_returns(nav_history: DataFrame, years: tuple[int, ...] = (1, 3)) -> DataFrame:
+    """Returns in percent over all holding periods of ``years`` calendar years that start on an observed day.
+
+    ``nav_history`` is gap-filled, so a period's end is found by its date. A period that ends after the fund's last day does not count.
+    """
+    starts = nav_history.where("NOT nav_filled_flag").select(
+        "amfi_code", F.col("date").alias("start"), F.col("nav").alias("start_nav"), F.explode(F.array(*map(F.lit, years))).alias("years"))
+    ends = nav_history.select("amfi_code", "date", F.col("nav").alias("end_nav"))
+    periods = starts.withColumn("date", F.add_months("start", F.col("years") * 12)).join(ends, ["amfi_code", "date"])
+    gained = periods.withColumn("percent", (F.col("end_nav") - F.col("start_nav")) / F.col("start_nav") * 100)
+    return gained.groupBy("amfi_code", "years").agg(
+        F.count(F.lit(1)).alias("periods"), F.avg("percent").alias("mean_return_percent"), F.median("percent").alias("median_return_percent"),
+        F.min("percent").alias("lowest_return_percent"), F.max("percent").alias("highest_return_percent"),
+        (F.count_if(F.col("end_nav") < F.col("start_nav")) * 100 / F.count(F.lit(1))).alias("loss_percent"),
+        F.min_by("start", F.struct("percent", "start")).alias("worst_start"))

@@ -176,3 +176,41 @@ def money_weighted_returns(lots: DataFrame, latest: DataFrame, last_day: dt.date
     names = ["investor_id", "valuation_date", "final_value", "rate"]
     return investors.mapInArrow(rates, "investor_id string, valuation_date date, final_value double, rate double").select(
         *names[:3], F.round("rate", 2).alias("annual_return_percent"))
+
+
+def fund_value_movement(lots: DataFrame, nav_history: DataFrame) -> DataFrame:
+    """Per fund and calendar month: what investors paid in and took out, the market's part, and the value they hold.
+
+    Months run without gaps from a fund's first priced transaction to its last one or its last NAV, whichever is later.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    bought, sold = F.when(~F.col("sells"), F.col("units")), F.col("matched_units")
+    trades = lots.where("is_priced").groupBy("amfi_code", month).agg(
+        (F.coalesce(F.sum(bought), F.lit(0)) - F.coalesce(F.sum(sold), F.lit(0))).alias("moved"),
+        exact_sum(F.when(~F.col("sells"), F.col("amount"))).alias("money_in"),
+        exact_sum(sold.cast("double") * F.col("nav")).alias("money_out"))
+    navs = nav_history.groupBy("amfi_code", F.trunc("date", "month").alias("month")).agg(F.max_by("nav", "date").alias("nav"))
+    spans = trades.groupBy("amfi_code").agg(F.min("month").alias("first"), F.max("month").alias("last")).join(
+        navs.groupBy("amfi_code").agg(F.max("month").alias("priced")), "amfi_code", "left")
+    months = spans.select("amfi_code", F.explode(F.sequence("first", F.greatest("last", "priced"), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("amfi_code").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = months.join(trades, ["amfi_code", "month"], "left").join(navs, ["amfi_code", "month"], "left").select(
+        "amfi_code", "month", F.coalesce(F.sum("moved").over(so_far).cast("double"), F.lit(0.0)).alias("units"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("money_in", "money_out")], F.last("nav", True).over(so_far).alias("nav"))
+    held = held.withColumn("closing_value", F.col("units") * F.col("nav"))
+    held = held.withColumn("opening_value", F.lag("closing_value", 1, 0.0).over(Window.partitionBy("amfi_code").orderBy("month")))
+    return held.select("amfi_code", "month", "units", "opening_value", "money_in", "money_out",
+                       F.expr("closing_value - opening_value - money_in + money_out").alias("market_gain"), "closing_value")
+
+
+def sip_cohort_retention(transactions: DataFrame) -> DataFrame:
+    """How many of the investors whose first SIP fell in a month pay again in each later one, and how much."""
+    paid = transactions.where("transaction_type = 'SIP'").groupBy(
+        "investor_id", F.trunc("transaction_date", "month").alias("month")).agg(exact_sum(F.col("amount")).alias("paid"))
+    paid = paid.withColumn("cohort_month", F.min("month").over(Window.partitionBy("investor_id")))
+    cohorts = paid.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_investors"), exact_sum(F.col("paid")).alias("amount"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_investors"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_investors", everyone).select(
+        "cohort_month", "months_since", "cohort_investors", "active_investors",
+        (F.col("active_investors") * 100 / F.col("cohort_investors")).alias("retention_percent"), "amount")

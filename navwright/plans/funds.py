@@ -48,6 +48,22 @@ def fund_overlap_top(spark: SparkSession, root: str) -> DataFrame:
     return most_overlapping(CleanInputs(spark, root).holdings)
 
 
+def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What every one-year and three-year holding period of a fund returned."""
+    return funds.rolling_returns(CleanInputs(spark, root).daily_nav)
+
+
+ROLLING_RETURNS_SQL = q.with_ctes(q.CLEAN_NAV_HISTORY_CTE) + """,
+periods AS (
+  SELECT s.amfi_code, y.years, s.date AS start, (e.nav - s.nav) / s.nav * 100 AS percent, e.nav < s.nav AS lost
+  FROM clean_nav_history s CROSS JOIN (VALUES (1), (3)) y(years)
+  JOIN clean_nav_history e ON e.amfi_code = s.amfi_code AND e.date = CAST(s.date + to_years(y.years) AS DATE)
+  WHERE NOT s.nav_filled_flag)
+SELECT amfi_code, years, count(*) AS periods, avg(percent) AS mean_return_percent, quantile_cont(percent, 0.5) AS median_return_percent,
+       min(percent) AS lowest_return_percent, max(percent) AS highest_return_percent,
+       count(*) FILTER (lost) * 100.0 / count(*) AS loss_percent, arg_min(start, (percent, start)) AS worst_start
+FROM periods GROUP BY 1, 2"""
+
 FUND_OVERLAP_TOP_SQL = q.with_ctes(q.CLEAN_HOLDINGS_CTE) + f""",
 weights AS (SELECT amfi_code, stock_name, sum({q.exact('holding_percent')}) AS weight FROM clean_holdings GROUP BY 1, 2),
 pairs AS (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from navwright.operators import investors
 from navwright.operators.analytics import price_at_or_before
+from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
 from navwright.session import checkpoint_root
 
@@ -35,3 +36,24 @@ def investor_money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
     lots, latest = _lots(spark, root)
     lots = lots.checkpoint()
     return investors.money_weighted_returns(lots, latest, latest.agg(F.max("nav_date")).first()[0])
+
+
+def fund_value_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, why the value that investors hold in each fund changed."""
+    return investors.fund_value_movement(_lots(spark, root)[0], CleanInputs(spark, root).daily_nav)
+
+
+def sip_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How long the investors who began systematic investing in a month keep paying."""
+    return investors.sip_cohort_retention(CleanInputs(spark, root).transactions)
+
+
+SIP_COHORT_RETENTION_SQL = q.with_ctes(q.CLEAN_TRANSACTIONS_CTE) + f""",
+paid AS (
+  SELECT investor_id, date_trunc('month', transaction_date) AS month, sum({q.exact('amount')}) AS amount
+  FROM clean_transactions WHERE transaction_type = 'SIP' GROUP BY 1, 2),
+cohorts AS (SELECT investor_id, min(month) AS cohort_month FROM paid GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_investors FROM cohorts GROUP BY 1)
+SELECT CAST(cohort_month AS DATE), date_diff('month', cohort_month, month) AS months_since, any_value(cohort_investors),
+       count(*) AS active_investors, count(*) * 100.0 / any_value(cohort_investors) AS retention_percent, CAST(sum(amount) AS DOUBLE) AS amount
+FROM paid JOIN cohorts USING (investor_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""

@@ -108,6 +108,29 @@ def test_jobs_match_a_queue_over_landed_tables(spark, odd_root):
         assert r["final_value"] == pytest.approx(sum(s["current_value"] or 0 for s in statement if s["investor_id"] == who))
 
 
+def test_value_moves_by_payments_and_the_market(spark):
+    D = dt.date
+    rows = [("1", "A", 1, "SIP", D(2024, 1, 10), 100.0, 10.0, 10.0), ("2", "B", 1, "Lumpsum", D(2024, 1, 20), 40.0, 20.0, 2.0),
+            ("3", "A", 1, "Redemption", D(2024, 3, 5), 80.0, 20.0, 4.0), ("4", "C", 1, "Redemption", D(2024, 3, 5), 80.0, 20.0, 4.0),
+            ("5", "C", 2, "SIP", D(2024, 3, 5), 80.0, None, None)]
+    navs = [(1, D(2024, 1, 10), 10.0), (1, D(2024, 1, 31), 20.0), (1, D(2024, 2, 29), 15.0), (1, D(2024, 3, 31), 20.0), (1, D(2024, 4, 2), 30.0)]
+    got = investors.fund_value_movement(investors.matched_lots(spark.createDataFrame(rows, PRICED)),
+                                        spark.createDataFrame(navs, "amfi_code long, date date, nav double")).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [
+        (1, D(2024, 1, 1), 12.0, 0.0, 140.0, 0.0, 100.0, 240.0), (1, D(2024, 2, 1), 12.0, 240.0, 0.0, 0.0, -60.0, 180.0),
+        (1, D(2024, 3, 1), 8.0, 180.0, 0.0, 80.0, 60.0, 160.0), (1, D(2024, 4, 1), 8.0, 160.0, 0.0, 0.0, 80.0, 240.0)]
+
+
+def test_last_values_are_those_of_the_statement(spark, odd_root):
+    held = {}
+    for r in jobs.investor_portfolio_statement(spark, odd_root).collect():
+        held[r["amfi_code"]] = held.get(r["amfi_code"], 0.0) + (r["current_value"] or 0.0)
+    last = {}
+    for r in jobs.fund_value_movement(spark, odd_root).orderBy("month").collect():
+        last[r["amfi_code"]] = r["closing_value"]
+    assert last and all(value == pytest.approx(held[code]) for code, value in last.items())
+
+
 YEAR = 365
 RATES = [
     ("one year", [(0, -100), (YEAR, 110)], 0.10), ("a loss", [(0, -100), (YEAR, 60)], -0.40),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from navwright.plans import analytics, cleaning, funds, ingest, quality, reports, star
+from navwright.plans import analytics, cleaning, funds, ingest, investors, quality, reports, star
 from support import assert_same_rows
 
 PAIRS = {
@@ -28,6 +28,8 @@ PAIRS = {
     "nav_revision_conflicts": (analytics.nav_revision_conflicts, analytics.NAV_REVISION_CONFLICTS_SQL),
     "transaction_id_conflicts": (analytics.transaction_id_conflicts, analytics.TRANSACTION_ID_CONFLICTS_SQL),
     "fund_overlap_top": (funds.fund_overlap_top, funds.FUND_OVERLAP_TOP_SQL),
+    "rolling_returns": (funds.rolling_returns, funds.ROLLING_RETURNS_SQL),
+    "sip_cohort_retention": (investors.sip_cohort_retention, investors.SIP_COHORT_RETENTION_SQL),
     "parse_nav_feed": (analytics.parse_nav_feed, analytics.PARSE_NAV_FEED_SQL),
     "feed_vs_history_nav": (analytics.feed_vs_history_nav, analytics.FEED_VS_HISTORY_NAV_SQL),
     "transaction_nav_asof": (analytics.transaction_nav_asof, analytics.TRANSACTION_NAV_ASOF_SQL),
