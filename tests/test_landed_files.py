@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from navwright.operators.outcomes import CLEANERS, RULES, judged_rows, outcome_counts, rejected_rows
 from navwright.plans.ingest import nav_output_manifest, parse_nav_history
 from navwright.plans.landed_files import clean_csv_files, quarantine_rejected_rows
+from navwright.plans.pipeline import clean_and_load_star
 from navwright.sources.tables import EXPECTED_COLUMNS, read_table, read_written_csv
 
 FILES = {  # made-up rows by column name; other columns stay empty
@@ -90,3 +91,9 @@ def test_each_output_of_the_manifest_holds_one_fund(spark, odd_root, tmp_path):
     back = [r["date"] for r in spark.read.parquet(one["output_path"]).coalesce(1).collect()]
     dates = [d for d in back if d is not None]
     assert len(back) == one["records_written"] and dates == sorted(dates, reverse=True) and back[:len(dates)] == dates
+
+
+def test_a_strict_load_stops_before_the_star_is_written(spark, odd_root, tmp_path):
+    with pytest.raises(ValueError, match="nothing loaded"):
+        clean_and_load_star(spark, odd_root, str(tmp_path), strict=True)
+    assert (tmp_path / "reports" / "constraint_violations").exists() and not (tmp_path / "star").exists()
