@@ -10,6 +10,7 @@ not by the volume of landed rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,3 +173,16 @@ def period_growth(totals: DataFrame, period: str, total: str, previous: str, gro
     return totals.select(
         "*", prev.alias(previous),
     ).withColumn(growth, rounded_percent_change(F.col(total), F.col(previous)))
+
+
+def merged_history(sources: dict[str, DataFrame]) -> DataFrame:
+    """One daily NAV history from several sources of ``amfi_code``, ``date`` and ``nav``, each with one row per fund and day.
+
+    A day's NAV comes from the first source, in the order given, that has one;
+    ``source`` names it. Days that none has copy the day before and are ``filled``.
+    """
+    ranked = [df.select("amfi_code", "date", "nav", F.lit(name).alias("source"), F.lit(k).alias("_rank"))
+              for k, (name, df) in enumerate(sources.items())]
+    best = reduce(DataFrame.union, ranked).groupBy("amfi_code", "date").agg(F.min_by(F.struct("nav", "source"), "_rank").alias("_b"))
+    filled = fill_daily(best.select("amfi_code", "date", "_b.*"), carry=("source",), flag="_filled")
+    return filled.select("amfi_code", "date", "nav", F.when(F.col("_filled"), "filled").otherwise(F.col("source")).alias("source"))

@@ -14,6 +14,7 @@ from navwright.operators import analytics as a
 from navwright.operators.timeseries import derive_scheme_performance as _derive
 from navwright.operators.timeseries import latest_nav_snapshot as _snapshot
 from navwright.plans import sqltext as q
+from navwright.plans.ingest import PARSED_PAYLOAD_CTE
 from navwright.plans.star import CleanInputs
 from navwright.sources.feed import parse_nav_feed as _parse_feed
 from navwright.sources.tables import read_table
@@ -353,3 +354,17 @@ obs AS (SELECT amfi_code, date, lead(date) OVER (PARTITION BY amfi_code ORDER BY
 SELECT amfi_code, CAST(date + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(next_date - INTERVAL 1 DAY AS DATE) AS gap_end,
        CAST(datediff('day', date, next_date) - 1 AS INTEGER) AS gap_days
 FROM obs WHERE next_date IS NOT NULL AND datediff('day', date, next_date) - 1 >= 5"""
+
+NAV_HISTORY_ALL_SOURCES_SQL = q.with_ctes(q.CLEAN_NAV_HISTORY_CTE, PARSED_PAYLOAD_CTE, PARSE_NAV_FEED_CTE) + """,
+observations AS (
+  SELECT amfi_code, date, nav, 'history' AS source, 0 AS rank FROM clean_nav_history WHERE NOT nav_filled_flag
+  UNION ALL
+  SELECT scheme_code, date, arg_max(nav, (fetched_at, -nav)), 'payload', 1 FROM parsed_history
+  WHERE date IS NOT NULL AND nav > 0 GROUP BY 1, 2
+  UNION ALL
+  SELECT CAST(scheme_code AS BIGINT), date, arg_max(net_asset_value, (file_name, line_no)), 'feed', 2 FROM parsed_feed
+  WHERE regexp_full_match(scheme_code, '\\d+') AND date IS NOT NULL AND net_asset_value > 0 GROUP BY 1, 2),
+best AS (SELECT amfi_code, date, arg_min(nav, rank) AS nav, arg_min(source, rank) AS source FROM observations GROUP BY 1, 2),
+spans AS (SELECT *, lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS following FROM best),
+days AS (SELECT *, unnest(generate_series(date, coalesce(following - 1, date), INTERVAL 1 DAY)) AS day FROM spans)
+SELECT amfi_code, CAST(day AS DATE) AS date, nav, CASE WHEN day = date THEN source ELSE 'filled' END AS source FROM days"""

@@ -7,11 +7,14 @@ per job, so a rerun replaces the previous run's files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from navwright.operators.timeseries import merged_history, observed_nav
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
 from navwright.session import run_path
 from navwright.sources import payloads as p
+from navwright.sources.feed import feed_nav_records, parse_nav_feed
 from navwright.sources.sinks import key_manifest, read_by_key_summary, write_by_key, write_table
 from navwright.sources.tables import read_table
 
@@ -63,6 +66,19 @@ def nav_output_manifest(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/manifest")
 
 
+def nav_history_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One daily NAV history from the landed rows, then the payloads, then the feed, so that fewer days are mere copies.
+
+    A fund's payload NAV of a day is that of the latest fetch, the smallest of several there; its
+    feed NAV is that of the last line of the greatest file name.
+    """
+    fetched = p.parse_nav_history(_payloads(spark, root)).where("date IS NOT NULL AND nav > 0").groupBy(
+        F.col("scheme_code").alias("amfi_code"), "date").agg(F.max_by("nav", F.struct("fetched_at", -F.col("nav"))).alias("nav"))
+    feed = feed_nav_records(parse_nav_feed(read_table(spark, root, "nav_feed"))).groupBy("amfi_code", "date").agg(
+        F.max_by("nav", F.struct("file_name", "line_no")).alias("nav"))
+    return merged_history({"history": observed_nav(read_table(spark, root, "nav_rows"), carry=()), "payload": fetched, "feed": feed})
+
+
 _JSON_OK = "json_valid(body) AND coalesce(json_array_length(json_extract(body, '$.data')), 0) > 0"
 
 PARSED_PAYLOAD_CTE = f"""

@@ -30,6 +30,7 @@ PAIRS = {
     "fund_overlap_top": (funds.fund_overlap_top, funds.FUND_OVERLAP_TOP_SQL),
     "rolling_returns": (funds.rolling_returns, funds.ROLLING_RETURNS_SQL),
     "sip_cohort_retention": (investors.sip_cohort_retention, investors.SIP_COHORT_RETENTION_SQL),
+    "nav_history_all_sources": (ingest.nav_history_all_sources, analytics.NAV_HISTORY_ALL_SOURCES_SQL),
     "parse_nav_feed": (analytics.parse_nav_feed, analytics.PARSE_NAV_FEED_SQL),
     "feed_vs_history_nav": (analytics.feed_vs_history_nav, analytics.FEED_VS_HISTORY_NAV_SQL),
     "transaction_nav_asof": (analytics.transaction_nav_asof, analytics.TRANSACTION_NAV_ASOF_SQL),
