@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navwright.operators import funds
 from navwright.operators.cleaners import normalize_text
+from navwright.operators.factsheets import factsheets
+from navwright.operators.index_mix import index_mix
+from navwright.operators.labels import label_audit
 from navwright.operators.overlap import most_overlapping
-from navwright.operators.timeseries import observed_nav
+from navwright.operators.timeseries import derive_scheme_performance, observed_nav
 from navwright.plans import sqltext as q
 from navwright.plans.star import CleanInputs
 from navwright.sources.tables import read_table
@@ -53,6 +56,25 @@ def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
     return funds.rolling_returns(CleanInputs(spark, root).daily_nav)
 
 
+def scheme_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Labels that stand beside the wrong fund, and the fund that each of them names."""
+    return label_audit(CleanInputs(spark, root).funds)
+
+
+def fund_index_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The indices that every fund really follows, beside those it declares."""
+    levels = funds.clean_index_levels(read_table(spark, root, "index_levels"))
+    return index_mix(observed_nav(read_table(spark, root, "nav_rows"), carry=()), CleanInputs(spark, root).benchmarks, levels)
+
+
+def fund_factsheet(spark: SparkSession, root: str) -> DataFrame:
+    """Everything known of a fund in one nested record."""
+    inputs, raw_nav = CleanInputs(spark, root), read_table(spark, root, "nav_rows")
+    observed = observed_nav(raw_nav, carry=())
+    return factsheets(inputs.funds, observed, derive_scheme_performance(raw_nav, inputs.funds), funds.risk_profile(observed),
+                      inputs.performance, inputs.benchmarks, inputs.holdings)
+
+
 ROLLING_RETURNS_SQL = q.with_ctes(q.CLEAN_NAV_HISTORY_CTE) + """,
 periods AS (
   SELECT s.amfi_code, y.years, s.date AS start, (e.nav - s.nav) / s.nav * 100 AS percent, e.nav < s.nav AS lost
@@ -72,3 +94,19 @@ pairs AS (
 SELECT amfi_code, row_number() OVER (PARTITION BY amfi_code ORDER BY overlap DESC, other_amfi_code) AS position,
        other_amfi_code, CAST(overlap AS DOUBLE) AS overlap_percent, shared_stocks
 FROM pairs QUALIFY position <= 5"""
+
+SCHEME_LABEL_AUDIT_SQL = q.with_ctes(q.CLEAN_FUND_MASTER_CTE) + r""",
+worded AS (
+  SELECT amfi_code, scheme_label, scheme_name,
+         list_distinct(list_transform(regexp_extract_all(scheme_label, '[\p{L}\p{Nd}]+'), lambda w: lower(w))) AS label,
+         list_distinct(list_transform(regexp_extract_all(coalesce(scheme_name, ''), '[\p{L}\p{Nd}]+'), lambda w: lower(w))) AS name
+  FROM clean_fund_master),
+fits AS (
+  SELECT a.amfi_code, count(*) AS fitting_funds, bool_or(a.amfi_code = b.amfi_code) AS own,
+         arg_min(b.amfi_code, (len(b.name), b.amfi_code)) AS best
+  FROM worded a JOIN worded b ON list_has_all(b.name, a.label) WHERE len(a.label) > 0 GROUP BY 1)
+SELECT w.amfi_code, w.scheme_label, w.scheme_name, coalesce(own, false) AS label_is_right, coalesce(fitting_funds, 0) AS fitting_funds,
+       CASE WHEN own THEN w.amfi_code ELSE best END AS named_amfi_code, n.scheme_name AS named_scheme_name
+FROM worded w LEFT JOIN fits f ON w.amfi_code = f.amfi_code
+LEFT JOIN clean_fund_master n ON n.amfi_code = CASE WHEN own THEN w.amfi_code ELSE best END
+WHERE len(w.label) > 0"""

@@ -29,6 +29,8 @@ PAIRS = {
     "transaction_id_conflicts": (analytics.transaction_id_conflicts, analytics.TRANSACTION_ID_CONFLICTS_SQL),
     "fund_overlap_top": (funds.fund_overlap_top, funds.FUND_OVERLAP_TOP_SQL),
     "rolling_returns": (funds.rolling_returns, funds.ROLLING_RETURNS_SQL),
+    "scheme_label_audit": (funds.scheme_label_audit, funds.SCHEME_LABEL_AUDIT_SQL),
+    "nav_correction_settlement": (investors.nav_correction_settlement, investors.NAV_CORRECTION_SETTLEMENT_SQL),
     "sip_cohort_retention": (investors.sip_cohort_retention, investors.SIP_COHORT_RETENTION_SQL),
     "nav_history_all_sources": (ingest.nav_history_all_sources, analytics.NAV_HISTORY_ALL_SOURCES_SQL),
     "parse_nav_feed": (analytics.parse_nav_feed, analytics.PARSE_NAV_FEED_SQL),
