@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from navwright.operators import analytics, quality
 from navwright.operators.timeseries import latest_nav_snapshot
 from navwright.plans import sqltext as q
-from navwright.plans.star import CleanInputs, build_star
-from navwright.session import checkpoint_root, run_path
+from navwright.plans.star import CleanInputs, star_to_check
+from navwright.session import run_path
 from navwright.sources.feed import feed_nav_records, parse_nav_feed
 from navwright.sources.sinks import STAR_LOAD_ORDER, write_csv, write_star, write_table
 from navwright.sources.tables import read_table
@@ -63,8 +63,7 @@ def clean_and_load_star(spark: SparkSession, root: str, out: str | None = None,
 
     # The star is built from the written staging tables, so the cleaners run once.
     reread = CleanInputs(spark, root).use(**{attr: staged[table] for table, attr in STAGING_TABLES})
-    checkpoint_root(spark)
-    star = {name: df.checkpoint(eager=True) for name, df in build_star(reread).items()}
+    star = star_to_check(reread)
     report = quality.check_constraints(star)
     write_table(report, f"{out}/reports/constraint_violations")
     report = spark.read.parquet(f"{out}/reports/constraint_violations")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from navwright.operators import quality
 from navwright.plans import sqltext as q
-from navwright.plans.star import CleanInputs, build_star
+from navwright.plans.star import CleanInputs, star_to_check
 from navwright.session import run_path
 from navwright.sources.sinks import write_table
 from navwright.sources.tables import EXPECTED_COLUMNS, RAW_DATASETS, dataset_status, load_datasets, read_table
@@ -55,12 +55,9 @@ def key_coverage(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
     """Violations per star rule, written as a report; ``strict`` raises when any count is above zero.
 
-    The cleaned inputs feed several star tables and each star table feeds
-    several rules, so both are written once under the work folder and read
-    back: nothing is computed twice, a lost executor loses nothing, and the
-    tables read back are split by their files rather than by a cached plan's
-    shuffle partitions. They are candidates: a loaded star under ``out`` is
-    left as it is.
+    The cleaned inputs feed several star tables, so they are written once under
+    the work folder and read back: nothing is computed twice, and a lost
+    executor loses nothing. No star table is written, here or under ``out``.
     """
     out = out or run_path(spark, "navwright", "reports", "constraint_check")
     inputs = CleanInputs(spark, root)
@@ -68,10 +65,7 @@ def check_constraints(spark: SparkSession, root: str, strict: bool = False, out:
     for name in ("funds", "nav", "transactions", "aum", "performance"):
         write_table(getattr(inputs, name), f"{out}/cleaned/{name}")
         cleaned[name] = spark.read.parquet(f"{out}/cleaned/{name}")
-    star = {}
-    for name, df in build_star(CleanInputs(spark, root).use(**cleaned)).items():
-        write_table(df, f"{out}/candidate_star/{name}")
-        star[name] = spark.read.parquet(f"{out}/candidate_star/{name}")
+    star = star_to_check(CleanInputs(spark, root).use(**cleaned))
     write_table(quality.check_constraints(star), f"{out}/violations")
     report = spark.read.parquet(f"{out}/violations")
     if strict:

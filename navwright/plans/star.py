@@ -14,6 +14,7 @@ from navwright.functions import date_key
 from navwright.operators import cleaners, star
 from navwright.operators.timeseries import clean_nav_history, daily_nav, history_bounds
 from navwright.plans import sqltext as q
+from navwright.session import checkpoint_root
 from navwright.sources.tables import read_table
 
 
@@ -54,8 +55,8 @@ class CleanInputs:
 
     @property
     def nav_bounds(self) -> DataFrame | None:
-        """Each fund's first and last NAV day from the landed rows; None where the history itself was given."""
-        return None if "nav" in self._cache else history_bounds(self.raw("nav_rows"))
+        """Each fund's first and last NAV day from the landed rows; None where only the history itself was given."""
+        return self._cache["nav_bounds"] if "nav_bounds" in self._cache else None if "nav" in self._cache else history_bounds(self.raw("nav_rows"))
 
     @property
     def aum(self) -> DataFrame:
@@ -131,6 +132,19 @@ def build_star(inputs: CleanInputs, with_ids: bool = True) -> dict[str, DataFram
     }
 
 
+def star_to_check(inputs: CleanInputs) -> dict[str, DataFrame]:
+    """The six star tables over already written cleaned inputs, to be checked before any of them is written.
+
+    The facts are projections of the written inputs, so reading them again for
+    each rule costs a scan. Only the date dimension, which all of them refer
+    to, and the span of each fund's history are kept.
+    """
+    checkpoint_root(inputs.spark)
+    spans = inputs.nav.groupBy("amfi_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    tables = build_star(inputs.use(nav_bounds=spans.checkpoint()))
+    return tables | {"dim_date": tables["dim_date"].checkpoint()}
+
+
 def dim_fund(spark: SparkSession, root: str) -> DataFrame:
     return star.dim_fund(CleanInputs(spark, root).funds)
 
