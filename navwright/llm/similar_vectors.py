@@ -4,11 +4,14 @@ Rotations of the principal axes are learnt so that the signs of a rotated
 vector form a balanced binary code. Pieces of the codes are the keys of many
 hash tables, and vectors that meet in a table are compared by their exact
 cosine. A pair is counted only in the first table where it meets, so counts of
-links add up without listing any pair.
+links add up without listing any pair. Keys get longer with the number of
+vectors, so that a table entry does not fill up, and the number of tables follows from
+their length and the share of similar pairs that may be missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +26,10 @@ from navwright.llm.tables import components, read_corpus, stored
 LEAST_COSINE = 0.93
 #: The rotations are learnt from at most this many vectors; every vector is indexed.
 LEARNT_ROWS = 20_000
-ROTATIONS = 6
-#: Bits of a code that form the key of one table.
-KEY_BITS = 12
+#: Bits of a table's key: at least so many, and at most what the key's type holds.
+KEY_BITS = (12, 31)
+#: Chance that no table holds a pair whose cosine is just the least one looked for.
+MISSED = 0.001
 #: Vectors of one table entry that a task compares at once; larger entries are compared in blocks.
 GROUP = 2000
 
@@ -34,26 +38,39 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_rotations(vectors: np.ndarray, steps: int = 40) -> np.ndarray:
-    """Projections, ``ROTATIONS`` times the dimension, whose signs lose as little as possible of the unit ``vectors``."""
+def key_size(vectors: int) -> int:
+    """Bits of a key for the number of different ``vectors`` of the largest label: four times as many keys as vectors."""
+    return min(max(math.ceil(math.log2(max(vectors, 1))) + 2, KEY_BITS[0]), KEY_BITS[1])
+
+
+def table_count(bits: int, least: float) -> int:
+    """Tables needed for keys of ``bits`` signs, each of which differs between vectors as often as their angle is wide."""
+    together = (1 - math.acos(max(min(least, 1.0), -1.0)) / math.pi) ** bits
+    return 1 if together >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def learn_rotations(vectors: np.ndarray, columns: int, steps: int = 40) -> np.ndarray:
+    """Projections whose signs lose as little as possible of the unit ``vectors``, ``columns`` of them.
+
+    Without any vectors the rotations are random, but always the same.
+    """
+    size = vectors.shape[1]
     _, axes = np.linalg.eigh(vectors.T @ vectors)
-    projected, random, out = vectors @ axes, np.random.default_rng(3), []
-    for _ in range(ROTATIONS):
-        turn, _ = np.linalg.qr(random.normal(size=(vectors.shape[1],) * 2))
-        for _ in range(steps):
-            left, _, right = np.linalg.svd(np.where(projected @ turn >= 0, 1.0, -1.0).T @ projected)
+    projected, random, out = (vectors @ axes).astype(np.float32), np.random.default_rng(3), []
+    for _ in range(math.ceil(columns / size)):
+        turn, _ = np.linalg.qr(random.normal(size=(size, size)))
+        for _ in range(steps if len(vectors) else 0):
+            signs = np.where(projected @ turn.astype(np.float32) >= 0, np.float32(1), np.float32(-1))
+            left, _, right = np.linalg.svd((signs.T @ projected).astype(np.float64))
             turn = (left @ right).T
         out.append(axes @ turn)
-    return np.concatenate(out, 1)
+    return np.concatenate(out, 1)[:, :columns]
 
 
-def _codes(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """The table keys of unit vectors; vectors of another dimension than was learnt all get the same."""
-    tables = rotations.shape[1] // KEY_BITS
-    if vectors.shape[1] != rotations.shape[0] or not tables:
-        return np.zeros((len(vectors), max(tables, 1)), np.int16)
-    bits = (vectors @ rotations[:, :tables * KEY_BITS] >= 0).reshape(len(vectors), tables, KEY_BITS)
-    return (bits @ (1 << np.arange(KEY_BITS))).astype(np.int16)
+def _codes(vectors: np.ndarray, rotations: np.ndarray, bits: int) -> np.ndarray:
+    """The keys of unit vectors, one for each table."""
+    signs = (vectors @ rotations >= 0).reshape(len(vectors), -1, bits)
+    return (signs @ (1 << np.arange(bits))).astype(np.int32)
 
 
 def _usable(embeddings: DataFrame, number: str) -> DataFrame:
@@ -115,7 +132,7 @@ def _compared(rows: pa.RecordBatch, bounds: np.ndarray, number: str, least: floa
             apart = chunk[a + i] != chunk[a + j] if across[a] else i != j
             i, j = i[apart], j[apart]
             if len(i):
-                codes = _unpacked(rows.column("codes").slice(a, b - a), "<i2")[:, :table[a]]
+                codes = _unpacked(rows.column("codes").slice(a, b - a), "<i4")[:, :table[a]]
                 new = ~(codes[i] == codes[j]).any(1)
                 i, j = i[new], j[new]
                 np.add.at(links, a + i, copies[a + j])
@@ -137,19 +154,22 @@ def vector_links(embeddings: DataFrame, least: float = LEAST_COSINE) -> DataFram
     kind = embeddings.schema["embedding"].dataType
     number = "<f4" if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType) else "<f8"
     usable = stored(_usable(embeddings, number), "vectors")
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(LEARNT_ROWS).select("vector").toPandas()["vector"]
-    size = sample.map(len).mode().iloc[0] if len(sample) else 0
     unit = lambda vectors: _unit(np.stack([np.frombuffer(v, number) for v in vectors]).astype(np.float64))
-    rotations = learn_rotations(unit([v for v in sample if len(v) == size])) if size else np.zeros((0, 0))
+    most = usable.groupBy("label").agg(F.approx_count_distinct("vector").alias("n")).agg(F.max("n")).first()[0]
+    bits = key_size(most or 0)
+    columns = bits * table_count(bits, least)
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(LEARNT_ROWS).select("vector").toPandas()["vector"]
+    learnt = {n: learn_rotations(unit(part), columns) for n, part in sample.groupby(sample.map(len))}
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rotations = dict(learnt)
         for batch in batches:
-            lengths = batch["vector"].map(len)
-            for n in lengths.unique():
-                part = batch[lengths == n].copy()
-                part["codes"] = [c.tobytes() for c in _codes(unit(part["vector"]), rotations)]
-                part["keys"] = [np.frombuffer(c, np.int16).astype(np.int32) for c in part["codes"]]
-                yield part
+            for n, part in batch.groupby(batch["vector"].map(len)):
+                vectors = unit(part["vector"])
+                if n not in rotations:
+                    rotations[n] = learn_rotations(vectors[:0], columns)
+                codes = _codes(vectors, rotations[n], bits)
+                yield part.assign(codes=[c.tobytes() for c in codes], keys=list(codes))
 
     same = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(same.select("node", "copies", "label", "vector").mapInPandas(

@@ -135,6 +135,31 @@ def test_vectors_match_brute_force(spark, small_root, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(900, 905))
 
 
+def test_longer_keys_find_as_many_similar_vectors():
+    chance = np.random.default_rng(8)
+    for size, vectors in ((16, 1_000), (64, 5_000), (64, 3_000_000)):
+        bits = similar_vectors.key_size(vectors)
+        tables = similar_vectors.table_count(bits, 0.93)
+        one, side = (similar_vectors._unit(chance.normal(size=(2000, size))) for _ in range(2))
+        side = similar_vectors._unit(side - (side * one).sum(1, keepdims=True) * one)
+        rotations = similar_vectors.learn_rotations(one, bits * tables, steps=5)
+        codes = [similar_vectors._codes(v, rotations, bits) for v in (one, 0.93 * one + np.sqrt(1 - 0.93 ** 2) * side)]
+        assert codes[0].shape == (2000, tables) and (codes[0] == codes[1]).any(1).mean() >= 0.98
+        # Unlike vectors seldom meet, so comparisons grow about as the vectors do.
+        assert (codes[0] == np.roll(codes[0], 1, 0)).mean() <= 8 / 2 ** bits + 1e-4
+
+
+def test_vectors_of_several_sizes(spark, small_root):
+    read_corpus(spark, small_root, "embeddings")
+    chance = np.random.default_rng(4)
+    rows = [(k, [float(x) for x in chance.normal(size=1 + k % 5)], 1) for k in range(60)]
+    rows += [(k + 100, v, label) for k, v, label in rows]
+    found = {r["vec_id"]: r for r in similar_vectors.vector_links(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert all(found[k]["n_links"] >= 1 and found[k + 100]["component_id"] == found[k]["component_id"] for k in range(60))
+    assert {r["component_id"] % 5 for k, r in found.items() if k % 5 == 4} == {4}
+
+
 def test_a_chain_of_similar_vectors_is_one_component(spark, small_root):
     read_corpus(spark, small_root, "embeddings")
     chance = np.random.default_rng(5)
