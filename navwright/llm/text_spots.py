@@ -78,6 +78,20 @@ def alike(fingerprints: DataFrame, least: float = 0.8) -> DataFrame:
     return met.select("a", "b", likeness(F.col("x"), F.col("y"), least).alias("likeness")).where(F.col("likeness") >= least)
 
 
+def _with_block_before(firsts: DataFrame) -> DataFrame:
+    """``doc_id`` of each block's first document, and as ``block`` the block before its own; before the first is the last.
+
+    Blocks are sorted in ranges. Only the last block of each range is looked at across ranges.
+    """
+    ranges = stored(firsts.repartitionByRange("block").withColumn("range", F.spark_partition_id()), "block-ranges")
+    lasts = ranges.groupBy("range").agg(F.max("block").alias("last"))
+    earlier = lasts.select("range", F.coalesce(F.lag("last").over(Window.orderBy("range")), F.max("last").over(
+        Window.partitionBy())).alias("earlier"))
+    own = F.lag("block").over(Window.partitionBy("range").orderBy("block"))
+    return ranges.withColumn("own", own).join(F.broadcast(earlier), "range").select(
+        "doc_id", F.coalesce("own", "earlier").alias("block"))
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and its ``spots``, with the text and spots of the next larger id; the first follows the last.
 
@@ -87,10 +101,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     own = F.struct("text", spots(F.col("text")).alias("spots"))
     known = rows.where("doc_id is not null").withColumn("block", F.floor(F.col("doc_id") / BLOCK))
-    firsts = known.groupBy("block").agg(F.min("doc_id").alias("doc_id"))
-    order = Window.orderBy("block")
-    before = stored(firsts.select("doc_id", F.coalesce(F.lag("block").over(order), F.max("block").over(
-        Window.partitionBy())).alias("block")), "block-firsts")
+    before = stored(_with_block_before(known.groupBy("block").agg(F.min("doc_id").alias("doc_id"))), "block-firsts")
     guests = known.drop("block").join(broadcast_if_small(before), "doc_id").dropDuplicates(["doc_id"])
     both = known.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True))).select(
         "doc_id", "block", "guest", own.alias("own"))

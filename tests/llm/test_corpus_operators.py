@@ -261,3 +261,11 @@ def test_empty_tables_give_no_rows(spark, nothing):
     assert mixing.mixing_rates(nothing).count() == 0
     assert text_spots.fingerprints_after_edit(nothing).count() == 0
     assert similar_vectors.vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_every_document_meets_the_next_one_whatever_the_gaps_between_ids(spark, small_root):
+    read_corpus(spark, small_root, "documents")
+    ids = sorted(random.Random(6).sample(range(-10_000, 2 ** 40), 300) + list(range(50)))
+    rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: r["next_text"] for r in text_spots.with_next_text(rows).select("doc_id", "next_text").collect()}
+    assert found == {i: f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1])}
