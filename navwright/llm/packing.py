@@ -3,12 +3,11 @@
 Only the histogram of piece lengths is optimised, and it has at most
 ``capacity`` entries whatever the corpus holds. A linear program over
 configurations (sets of lengths that fit one sequence) is solved by
-multiplicative weights: lengths not yet covered gain weight, and a knapsack
-dynamic program finds the configuration of greatest weight. Its solution is
-rounded down, what is left is filled largest first (the rounding keeps that
-share of the program's solution which needs the fewest sequences), and Spark
-then deals the pieces of every length to the places that the configurations
-give them.
+multiplicative weights: lengths lose weight as they are covered, and a knapsack
+dynamic program finds the configurations of greatest weight. They are rounded
+to whole sequences as they are chosen, the last few pieces are filled largest
+first, and Spark then deals the pieces of every length to the places that the
+configurations give them.
 """
 
 from __future__ import annotations
@@ -65,9 +64,9 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, folder: str | None =
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
 
 
-def _best_configuration(sizes: np.ndarray, price: np.ndarray, capacity: int) -> np.ndarray:
-    """Knapsack by dynamic programming: how often each of the ascending ``sizes`` is taken for the greatest price."""
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def _knapsack(sizes: np.ndarray, price: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
+    """Greatest price that fits every room up to ``capacity``, and the last of the ascending ``sizes`` taken for it (or -1)."""
+    best, last = np.zeros(capacity + 1), [-1] * (capacity + 1)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
         best[room] = best[room - 1]
@@ -76,68 +75,91 @@ def _best_configuration(sizes: np.ndarray, price: np.ndarray, capacity: int) ->
             k = int(values.argmax())
             if values[k] > best[room]:
                 best[room], last[room] = values[k], k
-    out, room = np.zeros(len(sizes), np.int64), capacity
-    while room:
-        if last[room] < 0:
-            room -= 1
-        else:
-            out[last[room]] += 1
-            room -= sizes[last[room]]
-    return out
-
-
-def configurations(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = 300, step: float = 0.5,
-                   rate: float = 0.5) -> list[tuple[int, dict[int, int]]]:
+    return best, last
+
+
+def configurations(histogram: dict[int, int], capacity: int = CAPACITY, step: float = 0.3, rate: float = 0.1,
+                   slack: float = 0.01, long_first: float = 0.02) -> list[tuple[int, dict[int, int]]]:
     """(sequences, copies of each length in one of them) that together place exactly the pieces of ``histogram``.
 
-    A length's price starts at its share of a sequence, the optimal price
-    where sequences can be filled without waste, and falls as it is covered.
+    A length's price is its share of a sequence, the optimal price where
+    sequences can be filled without waste, a little more (``long_first``) for
+    long pieces, which are the harder ones to place late. Its weight falls by
+    ``rate`` as the length is covered. Each round prices all configurations by
+    one dynamic program and uses the best one around every length, if its
+    price is within ``slack`` of the best of all; a round places at most the
+    share ``step`` of a length's pieces, always in whole sequences. Of all
+    points at which the rest could be filled largest first instead, the one
+    that needs the fewest sequences counts, and the latest of equal ones. The
+    last thousandth of the pieces is always filled so.
     """
     sizes = np.array(sorted(k for k, v in histogram.items() if v and k < capacity), np.int64)
-    out = [(histogram[capacity], {capacity: 1})] if histogram.get(capacity) else []
-    if not len(sizes):
-        return out
     counts = np.array([histogram[int(k)] for k in sizes], np.int64)
-    covered, chosen = np.zeros(len(sizes)), {}
-    for _ in range(rounds):
-        if covered.min() >= 1:
+    left, placed, used = counts.copy(), [], 0
+    rest = _largest_first(sizes, left, capacity)
+    fewest, chosen, looked = sum(times for times, _ in rest), (0, rest), left.sum()
+    last_few = 0.001 * counts.sum()
+    while left.sum() > last_few:
+        for times, taken in _round(sizes, counts, left, capacity, step, rate, slack, long_first):
+            placed.append((times, taken))
+            used += times
+        if left.sum() <= max(0.8 * looked, last_few):
+            looked, rest = left.sum(), _largest_first(sizes, left, capacity)
+            total = used + sum(times for times, _ in rest)
+            if total <= fewest:
+                fewest, chosen = total, (len(placed), rest)
+    merged: dict[tuple[tuple[int, int], ...], int] = {}
+    for times, taken in placed[:chosen[0]] + chosen[1]:
+        key = tuple(sorted(taken.items()))
+        merged[key] = merged.get(key, 0) + times
+    full = [(histogram[capacity], {capacity: 1})] if histogram.get(capacity) else []
+    return full + [(times, {int(sizes[k]): n for k, n in key}) for key, times in merged.items()]
+
+
+def _round(sizes: np.ndarray, counts: np.ndarray, left: np.ndarray, capacity: int, step: float, rate: float,
+           slack: float, long_first: float) -> Iterator[tuple[int, dict[int, int]]]:
+    """Sequences placed at one set of prices, at least one; their pieces are taken from ``left``."""
+    alive = np.flatnonzero(left)
+    own = sizes[alive]
+    price = own * (1 + long_first * own / capacity) * np.exp(rate * (left[alive] / counts[alive] - 1))
+    best, last = _knapsack(own, price, capacity)
+    around, most, first = price + best[capacity - own], np.maximum(left[alive] * step, 1).astype(np.int64), True
+    for k in np.argsort(-around, kind="stable"):
+        if around[k] < (1 - slack) * best[capacity]:
             break
-        taken = np.minimum(_best_configuration(sizes, sizes * np.exp(-rate * covered), capacity), counts)
-        used = taken > 0
-        amount = step * float((counts[used] / taken[used]).min())
-        chosen[taken.tobytes()] = chosen.get(taken.tobytes(), 0.0) + amount
-        covered += amount * taken / counts
-    solution = [(np.frombuffer(key, np.int64), amount) for key, amount in chosen.items()]
-    rounded = min((_rounded(sizes, counts, capacity, [(taken, share * amount) for taken, amount in solution])
-                   for share in (1, 0.5, 0.25, 0.1, 0)), key=lambda placed: sum(times for times, _ in placed))
-    return out + [(times, {int(sizes[k]): int(taken[k]) for k in np.flatnonzero(taken)}) for times, taken in rounded]
-
-
-def _rounded(sizes: np.ndarray, counts: np.ndarray, capacity: int,
-             solution: list[tuple[np.ndarray, float]]) -> list[tuple[int, np.ndarray]]:
-    """Whole numbers of sequences: ``solution`` rounded down, then the remaining pieces filled largest first."""
-    left, placed = counts.copy(), []
-
-    def place(taken: np.ndarray, most: float = np.inf) -> None:
-        used = taken > 0
-        times = int(min(most, (left[used] // taken[used]).min()))
+        taken, room = {int(k): 1}, int(capacity - own[k])
+        while room:
+            if last[room] < 0:
+                room -= 1
+            else:
+                taken[last[room]] = taken.get(last[room], 0) + 1
+                room -= int(own[last[room]])
+        times = min(int(most[i]) // n for i, n in taken.items())
+        if first and times < 1:
+            taken, times = {i: min(n, int(left[alive[i]])) for i, n in taken.items()}, 1
+        first = False
         if times > 0:
-            np.subtract(left, times * taken, out=left)
-            placed.append((times, taken))
+            for i, n in taken.items():
+                most[i] -= n * times
+                left[alive[i]] -= n * times
+            yield times, {int(alive[i]): n for i, n in taken.items()}
+
 
-    for taken, amount in solution:
-        place(taken, np.floor(amount))
+def _largest_first(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """Sequences that each take the largest piece that still fits, until none of ``counts`` is left."""
+    left, placed = counts.copy(), []
     while left.any():
-        taken, room = np.zeros(len(sizes), np.int64), capacity
-        while room:
-            fits = np.flatnonzero((left > taken) & (sizes <= room))
-            if not len(fits):
-                break
-            k = fits[-1]
-            more = min(room // sizes[k], left[k] - taken[k])
-            taken[k] += more
-            room -= more * sizes[k]
-        place(taken)
+        taken, room = {}, capacity
+        fits = np.flatnonzero(left)
+        while len(fits):
+            k = int(fits[-1])
+            taken[k] = int(min(room // sizes[k], left[k]))
+            room -= taken[k] * int(sizes[k])
+            fits = fits[:np.searchsorted(sizes[fits[:-1]], room, side="right")]
+        times = min(int(left[k]) // n for k, n in taken.items())
+        for k, n in taken.items():
+            left[k] -= n * times
+        placed.append((times, taken))
     return placed
 
 
@@ -172,12 +194,13 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     grouped = pieces.join(F.broadcast(groups), "length").withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "start"), "groups")).drop("groups")
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).select(
-        "length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    held = grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).select(
+        "length", "group", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    dealt = held.join(F.broadcast(places), "length").where("first_rank < before + n and end_rank > before").drop("n")
     ranked = grouped.withColumn("rank", F.row_number().over(
-        Window.partitionBy("length", "group").orderBy("doc_id", "start"))).join(offsets, ["length", "group"]).withColumn(
-        "rank", F.col("rank") - 1 + F.col("before"))
-    return ranked.join(F.broadcast(places), "length").where("rank >= first_rank and rank < end_rank").select(
+        Window.partitionBy("length", "group").orderBy("doc_id", "start")) - 1)
+    return ranked.join(dealt, ["length", "group"]).withColumn("rank", F.col("rank") + F.col("before")).where(
+        "rank >= first_rank and rank < end_rank").select(
         *pieces.columns, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
 
 

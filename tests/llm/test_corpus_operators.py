@@ -79,6 +79,34 @@ def test_packing_is_gapless_and_whole(docs):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+@pytest.mark.parametrize("histogram, most", [
+    ({k: 100 for k in (*range(200, 260), *range(330, 360), *range(400, 440))}, 0.95),
+    ({k: 7 for k in range(1, 1025)}, 1),
+    ({300: 10 ** 9, 1: 3}, 1),
+    ({1024: 4}, 1),
+    ({}, 1),
+])
+def test_packing_program_needs_no_more_sequences_than_largest_first(histogram, most):
+    placed, sequences = defaultdict(int), 0
+    for times, taken in packing.configurations(histogram):
+        assert times > 0 and sum(length * n for length, n in taken.items()) <= 1024
+        sequences += times
+        for length, n in taken.items():
+            placed[length] += times * n
+    assert placed == histogram
+    left, plain = dict(histogram), 0
+    while left:
+        room, taken = 1024, {}
+        for length in sorted(left, reverse=True):
+            if n := min(room // length, left[length]):
+                taken[length] = n
+                room -= n * length
+        times = min(left[length] // n for length, n in taken.items())
+        plain += times
+        left = {length: n - times * taken.get(length, 0) for length, n in left.items() if n > times * taken.get(length, 0)}
+    assert sequences <= most * plain
+
+
 def test_checksums_are_those_of_the_packed_ids(docs):
     pieces = packing.pack_documents(docs, 256)
     want = {(r["sequence_id"], r["offset"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in pieces.collect()}
