@@ -5,8 +5,11 @@ check and international phone numbers. The random field scores whole
 candidate spans (runs of words with digits or an at sign) by features of the
 entire span and of the word before it, and dynamic programming over spans of
 bounded length chooses boundaries and types together. It learns from the
-patterns' own finds with their most telling mark hidden now and then, so it
-also knows, say, a phone number without its country sign.
+patterns' own finds, and from secrets that are assigned to a telling name
+(``token = "..."``). Each is also learnt with its most telling mark hidden, so
+the field knows a phone number without its plus sign, an address written with
+``(at)``, and a secret whatever stands before it. Secrets are found by the
+random field alone.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +29,9 @@ from pyspark.sql import functions as F
 
 from navwright.llm.tables import read_corpus, small_batches
 
-KINDS = ("email", "ip", "card", "phone")
+#: The kinds that patterns find for certain, and one that only the random field finds.
+CERTAIN = ("email", "ip", "card", "phone")
+KINDS = (*CERTAIN, "secret")
 #: Words in the longest span that the random field considers.
 LONGEST = 5
 #: The random field is fitted on the candidates of at most this many documents.
@@ -36,9 +44,12 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARK = re.compile(r"[0-9@]")
+_SECRET = re.compile(
+    r"(?i)\b(?:[a-z]+_)?(?:token|secret|password|key)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9_+/-]{16,}+)(?![^\s\"',;!])")
+_MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_MIXED = re.compile(r"[0-9][A-Za-z]|[A-Za-z][0-9]")
 _SPACE = re.compile(r"\s")
-_EDGE = "\"'<>[]{},;:!?"
+_EDGE = "\"'<>[]{},;:!?#$%&*|="
 
 Span = tuple[int, int, int]
 
@@ -86,7 +97,7 @@ def _runs(text: str) -> Iterator[tuple[list[tuple[int, int]], str]]:
             start -= 1
         stop = _SPACE.search(text, found.end())
         end = stop.start() if stop else len(text)
-        if run and (start - last > 1 or len(run) == 40):
+        if run and start - last > 1:
             yield run, _before(text, run[0][0])
             run = []
         run.append((start, end))
@@ -96,8 +107,9 @@ def _runs(text: str) -> Iterator[tuple[list[tuple[int, int]], str]]:
 
 
 def _before(text: str, start: int) -> str:
-    words = text[max(0, start - 24):start].split()
-    return words[-1].lower().strip(_EDGE + ".") if words else ""
+    """The last word with a letter within the 24 characters before ``start``."""
+    words = re.findall(r"[^\W\d_]+", text[max(0, start - 24):start])
+    return words[-1].lower() if words else ""
 
 
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -113,31 +125,39 @@ FEATURES = 80
 
 
 def _features(span: str, words: int, before: str, hidden: bool = False) -> list[int]:
-    digits = _digits(span[:64])
-    n, letters = len(digits), sum(c.isalpha() for c in span[:64])
+    digits = _digits(span)
+    n, letters = len(digits), sum(map(str.isalpha, span))
     dots = span.count(".")
     shape = [0, words]
     shape += [6] if "@" in span[1:-1] and not hidden else []
     shape += [7] if span.startswith("+") and not hidden else []
     shape += [8 + min(dots, 4)]
     shape += [13] if letters else [14]
-    shape += [15] if dots == 3 and not letters and all(p.isdigit() and int(p[:4]) < 256 for p in span.split(".")) else []
+    shape += [15] if dots == 3 and not letters and all(p.isdecimal() and int(p[:4]) < 256 for p in span.split(".")) else []
     shape += [16] if 13 <= n <= 19 and not letters and _luhn(digits) else []
-    shape += [17] if "-" in span or " " in span or "(" in span else []
+    shape += [17] if n and ("-" in span or " " in span or "(" in span) else []
     shape += [18] if re.search(r"[^0-9A-Za-z\x20().@+_%-]", span) else []
     shape += [19] if 9 <= n <= 15 and not letters else []
-    return shape + [24 + min(n, 23), 48 + (int.from_bytes(hashlib.md5(before.encode()).digest()[:2]) % 32)]
+    if n and letters and re.fullmatch(r"[A-Za-z0-9_+/-]{16,}", span):
+        shape += [20, 21 if len(re.findall(r"[0-9]+", span)) >= 4 else 22]
+    return shape + [24 + min(n, 23), 48 + zlib.crc32(before.encode()) % 32]
 
 
-def _lattice(text: str, run: list[tuple[int, int]], before: str, hide: bool = False) -> list[tuple[int, int, int, int, list[int]]]:
-    """(first word, end word, start, end, features) of every span of a run."""
-    out = []
-    for i in range(len(run)):
-        for j in range(i + 1, min(i + LONGEST, len(run)) + 1):
-            start, end = _trimmed(text, run[i][0], run[j - 1][1])
-            previous = before if i == 0 else "0"
-            out.append((i, j, start, end, _features(text[start:end], j - i, previous, hide)))
-    return out
+def _spans_to(text: str, run: list[tuple[int, int]], before: str, j: int,
+              hidden: int = 0) -> Iterator[tuple[int, int, int, int, list[int]]]:
+    """(first word, end word, start, end, features) of every span of a run that ends before word ``j``.
+
+    With ``hidden`` of 1 the features leave out the telling mark, with 2 also the word before.
+    """
+    for i in range(max(0, j - LONGEST), j):
+        start, end = _trimmed(text, run[i][0], run[j - 1][1])
+        previous = "" if hidden == 2 else before if i == 0 else "0"
+        yield i, j, start, end, _features(text[start:end], j - i, previous, hidden > 0)
+
+
+def _lattice(text: str, run: list[tuple[int, int]], before: str, hidden: int = 0) -> list[tuple[int, int, int, int, list[int]]]:
+    """All spans of a run."""
+    return [span for j in range(1, len(run) + 1) for span in _spans_to(text, run, before, j, hidden)]
 
 
 def _chart(spans: list, scores: np.ndarray, n: int, total) -> list[float]:
@@ -156,9 +176,16 @@ def _log_sum(values: list[float]) -> float:
 
 
 def _scores(spans: list, weights: np.ndarray) -> np.ndarray:
-    """Score of every span as each kind and, for a single word, as nothing."""
-    out = np.array([weights[:, f].sum(1) for *_, f in spans])
+    """Score of every span as each kind and, for a single word, as nothing.
+
+    Only four numbers up to 255 can be an IP address, only digits that pass the Luhn check a card.
+    """
+    features = [f for *_, f in spans]
+    starts = np.cumsum([0, *map(len, features[:-1])])
+    out = np.add.reduceat(weights.T[list(chain.from_iterable(features))], starts)
     out[[j - i > 1 for i, j, *_ in spans], len(KINDS)] = -1e9
+    out[[15 not in f for f in features], KINDS.index("ip")] = -1e9
+    out[[16 not in f for f in features], KINDS.index("card")] = -1e9
     return out
 
 
@@ -184,20 +211,26 @@ def fit(examples: list[tuple[list, dict[tuple[int, int], int]]], steps: int = 40
     return weights
 
 
-def learn(docs: DataFrame, rows: int = LEARNT_ROWS, runs: int = 600) -> np.ndarray:
-    """Fit on candidates of at most ``rows`` documents with digits or at signs, in the order of a hash of their ids."""
+def learn(docs: DataFrame, rows: int = LEARNT_ROWS, runs: int = 600, words: int = 12) -> np.ndarray:
+    """Fit on a bounded sample: the ``runs`` most frequent of the candidates in at most ``rows`` documents.
+
+    The documents are those with digits or at signs, in the order of a hash of
+    their ids. Runs of more than ``words`` words are no examples; finding spans
+    has no such bound. Without documents, nothing is ever found.
+    """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             out = []
             for text in batch.column(0).to_pylist():
-                known = {(s, e): k for k, s, e in pattern_spans(text)}
+                known = {m.span(1): KINDS.index("secret") for m in _SECRET.finditer(text) if _MIXED.search(m[1])}
+                known |= {(s, e): k for k, s, e in pattern_spans(text)}
                 for run, before in _runs(text):
-                    if len(run) <= 12:
-                        for hide in (False, True):
-                            spans = _lattice(text, run, before, hide)
+                    if len(run) <= words:
+                        for hidden in (0, 1, 2):
+                            spans = _lattice(text, run, before, hidden)
                             truth = [(i, j, known[s, e]) for i, j, s, e, _ in spans if (s, e) in known]
-                            if not hide or truth:
+                            if not hidden or truth:
                                 out.append(repr(([(i, j, 0, 0, f) for i, j, _, _, f in spans],
                                                  {(i, j): k for i, j, k in truth})))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["example"])
@@ -212,20 +245,25 @@ def learn(docs: DataFrame, rows: int = LEARNT_ROWS, runs: int = 600) -> np.ndarr
 
 
 def likely_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """The spans of the best reading of every run."""
+    """The spans of the best reading of every run, however long."""
     out = []
     for run, before in _runs(text):
-        spans = _lattice(text, run, before)
-        scores = _scores(spans, weights)
-        scores[:, :len(KINDS)] -= MARGIN
-        best = _chart(spans, scores, len(run), max)
+        best, chosen = array("d", [0.0]), []
+        for j in range(1, len(run) + 1):
+            spans = list(_spans_to(text, run, before, j))
+            scores = _scores(spans, weights)
+            scores[:, :len(KINDS)] -= MARGIN
+            scores += np.array(best[spans[0][0]:])[:, None]
+            k, kind = divmod(int(scores.argmax()), len(KINDS) + 1)
+            best.append(scores[k, kind])
+            chosen.append((spans[k][0], kind))
         at = len(run)
         while at:
-            k, kind = next((k, int(own.argmax())) for k, ((i, j, *_), own) in enumerate(zip(spans, scores))
-                           if j == at and abs(best[i] + own.max() - best[at]) < 1e-9)
-            at = spans[k][0]
-            if kind < len(KINDS) and spans[k][2] < spans[k][3]:
-                out.append((kind, spans[k][2], spans[k][3]))
+            start, end = run[chosen[at - 1][0]][0], run[at - 1][1]
+            at, kind = chosen[at - 1]
+            start, end = _trimmed(text, start, end)
+            if kind < len(KINDS) and start < end:
+                out.append((kind, start, end))
     return out
 
 
@@ -254,13 +292,13 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             counts, digests, spans = [], [], []
             for text in batch.column(1):
                 certain, every = personal_spans(text.as_py(), weights)
-                counts.append([sum(k == kind for k, _, _ in certain) for kind in range(len(KINDS))])
+                counts.append([sum(k == kind for k, _, _ in certain) for kind in range(len(CERTAIN))])
                 digests.append(hashlib.sha256(_written(certain).encode()).hexdigest())
                 spans.append(_written(every))
-            numbers = np.array(counts, np.int64).reshape(-1, len(KINDS)).T
+            numbers = np.array(counts, np.int64).reshape(-1, len(CERTAIN)).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array(spans, pa.string())],
-                ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+                ["doc_id", *(f"n_{k}" for k in CERTAIN), "base_sha256", "spans"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")

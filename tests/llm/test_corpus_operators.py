@@ -224,6 +224,47 @@ def test_masking_keeps_columns_and_the_rest_of_the_text(spark, docs):
     assert sorted(map(tuple, masked.collect())) == [(1, "write to <email>, now", 7), (2, None, 8)]
 
 
+def test_the_random_field_finds_what_no_pattern_matches(spark):
+    chance = random.Random(8)  # all numbers, addresses and secrets here are made up
+    secret = lambda: "".join(chance.choices("0123456789abcdef", k=40))
+    texts = []
+    for k in range(150):
+        texts += [f"call me on +1 (555) 01{k % 10}-{1000 + k} or at ann{k}@example{k % 7}.org today", f'set token = "{secret()}" there',
+                  f"in {1900 + k} there were {k} of {k}.{k % 9} and 4{k:03}{10 ** 11 + k} items", f"version {k}.{k % 5}, page {k}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = personal_data.learn(rows)
+    for text, kind, found in [
+        ("or call 1 (555) 014-1234 now", "phone", "1 (555) 014-1234"),
+        ("write to bob(at)example.org please", "email", "bob(at)example.org"),
+        (f"it began with {(own := secret())}, then", "secret", own),
+        ("in 1984 there were 12 of them", None, None),
+        ("see 300.1.1.1 for more", None, None),
+        ("1.2.3.² and nothing", None, None),
+    ]:
+        certain, every = personal_data.personal_spans(text, weights)
+        assert not certain and [(personal_data.KINDS[k], text[a:b]) for k, a, b in every] == ([(kind, found)] if kind else []), text
+
+
+def test_the_best_reading_of_a_run_matches_brute_force():
+    chance = np.random.default_rng(4)
+
+    def best(spans, scores, n):
+        """Greatest total over all ways to cut the first ``n`` words into spans."""
+        return max((best(spans, scores, i) + own.max() for (i, j, *_), own in zip(spans, scores) if j == n), default=0.0)
+
+    for text in ("a1 22 3.3 +44 5", "1.2.3.4 x@y.z 7", "4111 1111 1111 1111 12 9", "9 " * 8):
+        weights = chance.normal(size=(len(personal_data.KINDS) + 1, personal_data.FEATURES))
+        (run, before), = personal_data._runs(text)
+        spans = personal_data._lattice(text, run, before)
+        scores = personal_data._scores(spans, weights)
+        scores[:, :len(personal_data.KINDS)] -= personal_data.MARGIN
+        own = {(a, b): s for (_, _, a, b, _), s in zip(spans, scores)}
+        found = personal_data.likely_spans(text, weights)
+        covered = {k for k, (a, b) in enumerate(run) for _, start, end in found if start < b and a < end}
+        total = sum(own[a, b][k] for k, a, b in found) + sum(own[w][-1] for k, w in enumerate(run) if k not in covered)
+        assert abs(total - best(spans, scores, len(run))) < 1e-9
+
+
 def test_held_out_toxicity_and_language(spark, small_root):
     scored = toxicity.toxicity_scores(spark, small_root).join(read_corpus(spark, small_root, "labels"), "doc_id").where("held_out")
     right = scored.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).collect()
