@@ -183,15 +183,18 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     No piece is left out and no sequence exceeds ``capacity``. Which of several
     pieces of one length takes which place is of no account; ``doc_id`` may be
-    null or repeat. An empty table stays empty.
+    null or repeat. An empty table stays empty. A piece of full length is a
+    sequence by itself, numbered below zero where it is read, without a shuffle.
     """
-    spark = pieces.sparkSession
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark, shorter = pieces.sparkSession, pieces.where(F.col("length") < capacity)
+    alone = pieces.where(F.col("length") == capacity).select(
+        *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    histogram = {r["length"]: r["n"] for r in shorter.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     places = spark.createDataFrame(
         _places(configurations(histogram, capacity)),
         "length long, first_rank long, end_rank long, first_sequence long, offset long")
     groups = spark.createDataFrame([(k, v // GROUP + 1) for k, v in histogram.items()], "length long, groups long")
-    grouped = pieces.join(F.broadcast(groups), "length").withColumn(
+    grouped = shorter.join(F.broadcast(groups), "length").withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "start"), "groups")).drop("groups")
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     held = grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).select(
@@ -201,7 +204,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         Window.partitionBy("length", "group").orderBy("doc_id", "start")) - 1)
     return ranked.join(dealt, ["length", "group"]).withColumn("rank", F.col("rank") + F.col("before")).where(
         "rank >= first_rank and rank < end_rank").select(
-        *pieces.columns, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
+        *pieces.columns, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
+        "offset").unionByName(alone)
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
