@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from navwright.functions import exact, round_half_away
 from navwright.operators.cleaners import shape_transactions, standardize_transactions
@@ -24,6 +24,13 @@ LANDED_TRANSACTION_SCHEMA = T.StructType(
                                                 "transaction_date", "amount", "kyc_status", "state")]
     + [T.StructField("landed_at", T.TimestampType())])
 
+#: Holds a stream's ids on disk; in memory they would grow with every id ever landed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 EMITTED = "emitted"
 MONTHLY = "monthly"
 
@@ -34,10 +41,12 @@ def first_new_transactions(landed: DataFrame) -> DataFrame:
     The time of the batch is the same for all its rows and kept when it is
     replayed. An id is new where the first batch with it is also the latest.
     """
-    cleaned = shape_transactions(standardize_transactions(landed).where("_valid"), "landed_at")
-    rest = [c for c in cleaned.columns if c not in ("transaction_id", "landed_at")]
+    shaped = shape_transactions(standardize_transactions(landed), "landed_at", "_valid")
+    row = F.struct(*[c for c in shaped.columns if c not in ("transaction_id", "landed_at", "_valid")]).alias("_row")
+    # A filter would move below the typed columns and compute each of them again; a list of none or one row does not.
+    cleaned = shaped.select(F.inline(F.when(F.col("_valid"), F.array(F.struct("transaction_id", "landed_at", row)))))
     first = cleaned.withColumn("_batch", F.current_timestamp()).groupBy("transaction_id").agg(
-        F.min_by(F.struct(*rest), "landed_at").alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+        F.min_by("_row", "landed_at").alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
     return first.where("_first = _latest").select("transaction_id", "_row.*")
 
 
@@ -65,6 +74,21 @@ def _process(spark: SparkSession, target: str, with_monthly: bool):
     return handle
 
 
+def _start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with ``STATE_STORE``, unless the session names a state store; the session's settings stay as they are."""
+    provider = next(iter(STATE_STORE))
+    if provider in spark.conf.getAll:
+        return writer.start()
+    earlier = {k: spark.conf.getAll.get(k) for k in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_transaction_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                              with_monthly: bool = False, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
@@ -80,7 +104,7 @@ def start_transaction_stream(spark: SparkSession, source: str, target: str, chec
     writer = first_new_transactions(stream).writeStream.outputMode("update").foreachBatch(_process(spark, target, with_monthly)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_with_disk_state(spark, writer)
 
 
 def emitted_transactions(spark: SparkSession, target: str) -> DataFrame:

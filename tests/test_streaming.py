@@ -57,6 +57,24 @@ def test_transaction_stream_restart_equals_batch(spark):
     assert canon_rows(transactions.monthly_by_type(spark, tgt).collect()) == canon_rows(want.collect())
 
 
+def test_transaction_stream_keeps_its_ids_on_disk_and_the_session_as_it_was(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, TXN_FILES[:1], TXN_SCHEMA, f"{run}/landing")
+    earlier = dict(spark.conf.getAll)
+    transactions.start_transaction_stream(spark, f"{run}/landing", f"{run}/t", f"{run}/cp").awaitTermination()
+    assert dict(spark.conf.getAll) == earlier
+    kept = glob.glob(f"{run}/cp/state/**", recursive=True)
+    assert any(f.endswith((".changelog", ".zip")) for f in kept) and not any(f.endswith(".delta") for f in kept)
+
+
+def test_transaction_stream_types_each_value_once(spark):
+    """A filter on validity would be moved below the typed columns and read every amount and date a second time."""
+    landed = spark.createDataFrame(TXN_FILES[0], TXN_SCHEMA)
+    plan = transactions.first_new_transactions(landed)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("RLIKE" in f or "amount" in f for f in filters)
+
+
 def test_payload_upsert_newest_fetch_wins(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "fetched_at timestamp, scheme_code long, scheme_label string, body string"
