@@ -190,13 +190,18 @@ def fund_value_movement(lots: DataFrame, nav_history: DataFrame) -> DataFrame:
         exact_sum(F.when(~F.col("sells"), F.col("amount"))).alias("money_in"),
         exact_sum(sold.cast("double") * F.col("nav")).alias("money_out"))
     navs = nav_history.groupBy("amfi_code", F.trunc("date", "month").alias("month")).agg(F.max_by("nav", "date").alias("nav"))
-    spans = trades.groupBy("amfi_code").agg(F.min("month").alias("first"), F.max("month").alias("last")).join(
-        navs.groupBy("amfi_code").agg(F.max("month").alias("priced")), "amfi_code", "left")
-    months = spans.select("amfi_code", F.explode(F.sequence("first", F.greatest("last", "priced"), F.expr("interval 1 month"))).alias("month"))
-    so_far = Window.partitionBy("amfi_code").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = months.join(trades, ["amfi_code", "month"], "left").join(navs, ["amfi_code", "month"], "left").select(
-        "amfi_code", "month", F.coalesce(F.sum("moved").over(so_far).cast("double"), F.lit(0.0)).alias("units"),
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("money_in", "money_out")], F.last("nav", True).over(so_far).alias("nav"))
+    # Each side is read once: the months known of a fund run on to its next known one.
+    known = trades.unionByName(navs, allowMissingColumns=True).groupBy("amfi_code", "month").agg(
+        *[F.max(c).alias(c) for c in ("moved", "money_in", "money_out", "nav")])
+    of_fund = Window.partitionBy("amfi_code")
+    until = F.coalesce(F.add_months(F.lead("month").over(of_fund.orderBy("month")), -1), F.col("month"))
+    months = known.withColumns({"until": until, "first": F.min(F.when(F.col("moved").isNotNull(), F.col("month"))).over(of_fund)}).where(
+        "first IS NOT NULL").select("*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("day"))
+    so_far = of_fund.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = months.select(
+        "amfi_code", F.col("day").alias("month"), F.coalesce(F.sum(F.when(F.expr("day = month"), F.col("moved"))).over(so_far).cast("double"), F.lit(0.0)).alias("units"),
+        *[F.coalesce(F.when(F.expr("day = month"), F.col(c)), F.lit(0.0)).alias(c) for c in ("money_in", "money_out")],
+        F.last("nav", True).over(so_far).alias("nav"), "first").where("month >= first")
     held = held.withColumn("closing_value", F.col("units") * F.col("nav"))
     held = held.withColumn("opening_value", F.lag("closing_value", 1, 0.0).over(Window.partitionBy("amfi_code").orderBy("month")))
     return held.select("amfi_code", "month", "units", "opening_value", "money_in", "money_out",

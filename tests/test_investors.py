@@ -121,6 +121,17 @@ def test_value_moves_by_payments_and_the_market(spark):
         (1, D(2024, 3, 1), 8.0, 180.0, 0.0, 80.0, 60.0, 160.0), (1, D(2024, 4, 1), 8.0, 160.0, 0.0, 0.0, 80.0, 240.0)]
 
 
+def test_fund_value_without_recent_navs_and_inputs_read_once(spark):
+    """Made-up fund whose history ends before its first trade: its last NAV still values the units."""
+    D = dt.date
+    rows = [("1", "A", 1, "SIP", D(2024, 3, 5), 80.0, 10.0, 8.0), ("2", "A", 1, "SIP", D(2024, 5, 5), 20.0, 10.0, 2.0)]
+    navs = spark.createDataFrame([(1, D(2024, 1, 10), 10.0), (2, D(2024, 1, 10), 5.0)], "amfi_code long, date date, nav double")
+    got = investors.fund_value_movement(investors.matched_lots(spark.createDataFrame(rows, PRICED)), navs)
+    assert [(r["month"], r["units"], r["closing_value"]) for r in got.orderBy("month").collect()] == [
+        (D(2024, 3, 1), 8.0, 80.0), (D(2024, 4, 1), 8.0, 80.0), (D(2024, 5, 1), 10.0, 100.0)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
 def test_last_values_are_those_of_the_statement(spark, odd_root):
     held = {}
     for r in jobs.investor_portfolio_statement(spark, odd_root).collect():
