@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_order(df: DataFrame, first: Sequence[str | Column], exclude: Sequence[str] = ()) -> list[Column]:
@@ -46,3 +47,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], vali
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column kept once; nulls compare equal. Map-side combined."""
     return df.distinct()
+
+
+def content_keys(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Short keys that are equal where rows are equal in all of ``columns``, nulls included.
+
+    All text goes into one SHA-256 digest cut to 16 bytes, each value led by its length; other
+    columns stay as they are. Grouping by these holds far less in memory than grouping by the values.
+    """
+    texts = [F.col(f"`{c}`") for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    rest = [F.col(f"`{c}`") for c in columns if not isinstance(df.schema[c].dataType, T.StringType)]
+    if not texts:
+        return rest
+    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in texts]
+    return [F.substring(F.unhex(F.sha2(F.concat(*marked), 256)), 1, 16).alias("_texts"), *rest]

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from navwright.functions import PLAIN_NUMBER, normalize_value, to_iso_date, to_month
 from navwright.operators.cleaners import KYC_STATUSES, STANDARD_TYPES, code_of, normalize_text
+from navwright.operators.dedup import content_keys
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -49,7 +50,7 @@ def preview_cells(df: DataFrame, rows: int = 5) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: rows, and rows beyond the first among rows equal in every column (nulls equal)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(*content_keys(df, df.columns)).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum("_n").cast("bigint").alias("rows"),
                       F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows")).select(
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),

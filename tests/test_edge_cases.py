@@ -156,6 +156,15 @@ def test_quality_report_counts_and_duplicates(spark):
     assert quality.duplicate_rows(dup).first()["duplicate_rows"] == 2
 
 
+ALIKE = [("a", "bc", None), ("ab", "c", None), ("", None, 1), (None, "", 1), ("-", None, 1), (None, "-", 1), ("a", "bc", None)]
+
+
+def test_duplicates_are_grouped_by_short_keys_that_keep_different_rows_apart(spark):
+    counted = quality.duplicate_rows(spark.createDataFrame(ALIKE, "x string, y string, z int"))
+    assert tuple(counted.first()) == (7, 1)
+    assert "sha2" in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_key_coverage_and_constraints(spark):
     master = spark.createDataFrame([("1", T(2024, 1, 1)), ("2", T(2024, 1, 1))], "scheme_code string, landed_at timestamp")
     hist = spark.createDataFrame([(2,), (3,)], "scheme_code long")
