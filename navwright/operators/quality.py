@@ -240,12 +240,10 @@ def quality_findings(spark: SparkSession, loaded: Mapping[str, DataFrame], not_l
     """One report of findings (dataset, check, column, value, severity) over all datasets."""
     parts = []
     for name, df in loaded.items():
-        dup = duplicate_rows(df)
-        parts.append(dup.select(F.lit(name).alias("dataset"), F.lit("rows").alias("check"),
-                                F.lit(None).cast("string").alias("column"), F.col("rows").alias("value")))
+        counts = [F.struct(F.lit(c).alias("check"), F.lit(None).cast("string").alias("column"), F.col(c).alias("value"))
+                  for c in ("rows", "duplicate_rows")]
+        parts.append(duplicate_rows(df).select(F.lit(name).alias("dataset"), F.inline(F.array(*counts))))
         parts.append(spark.createDataFrame([(name, "columns", None, len(df.columns))], FINDING_SCHEMA))
-        parts.append(dup.select(F.lit(name).alias("dataset"), F.lit("duplicate_rows").alias("check"),
-                                F.lit(None).cast("string").alias("column"), F.col("duplicate_rows").alias("value")))
         parts.append(missing_values(name, df).select(
             "dataset", F.lit("missing_values").alias("check"), F.col("column_name").alias("column"),
             F.col("null_count").alias("value")))

@@ -165,6 +165,14 @@ def test_duplicates_are_grouped_by_short_keys_that_keep_different_rows_apart(spa
     assert "sha2" in counted._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_findings_count_rows_and_duplicates_in_one_pass(spark):
+    df = spark.createDataFrame(ALIKE, "x string, y string, z int")
+    found = quality.quality_findings(spark, {"t": df}, {})
+    assert {r["check"]: r["value"] for r in found.where("check <> 'missing_values'").collect()} == {
+        "rows": 7, "columns": 3, "duplicate_rows": 1}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sha2") == 1
+
+
 def test_key_coverage_and_constraints(spark):
     master = spark.createDataFrame([("1", T(2024, 1, 1)), ("2", T(2024, 1, 1))], "scheme_code string, landed_at timestamp")
     hist = spark.createDataFrame([(2,), (3,)], "scheme_code long")
