@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from navwright.functions import exact_sum, month_start, to_number
 from navwright.operators.cleaners import normalize_text, risk_grade, standard_transaction_type, valid_nav_rows
+from navwright.operators.dedup import content_keys
 from navwright.operators.funds import name_variants
 from navwright.operators.timeseries import period_growth
 
@@ -36,7 +37,7 @@ def nav_revision_conflicts(raw_nav: DataFrame) -> DataFrame:
 
 def transaction_id_conflicts(raw_txns: DataFrame) -> DataFrame:
     """Transaction ids landed with differing contents; exact repeats are not conflicts."""
-    content = F.struct(*[F.col(c) for c in raw_txns.columns if c != "landed_at"])
+    content = F.struct(*content_keys(raw_txns, [c for c in raw_txns.columns if c not in ("transaction_id", "landed_at")]))
     agg = raw_txns.groupBy("transaction_id").agg(
         F.count_distinct(content).alias("versions"),
         F.count(F.lit(1)).alias("landed_rows"),

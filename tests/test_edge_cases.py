@@ -173,6 +173,13 @@ def test_findings_count_rows_and_duplicates_in_one_pass(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("sha2") == 1
 
 
+def test_conflicting_versions_are_told_apart_by_short_keys(spark):
+    rows = [("T1", *r[:2], T(2024, 1, 1 + i)) for i, r in enumerate(ALIKE)] + [("T2", "a", None, T(2024, 1, 1))] * 2
+    got = analytics.transaction_id_conflicts(spark.createDataFrame(rows, "transaction_id string, x string, y string, landed_at timestamp"))
+    assert [tuple(r) for r in got.collect()] == [("T1", 6, 7, T(2024, 1, 1), T(2024, 1, 7))]
+    assert "sha2" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_key_coverage_and_constraints(spark):
     master = spark.createDataFrame([("1", T(2024, 1, 1)), ("2", T(2024, 1, 1))], "scheme_code string, landed_at timestamp")
     hist = spark.createDataFrame([(2,), (3,)], "scheme_code long")
