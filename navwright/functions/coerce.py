@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # ISO day, optionally followed by a time of day that is cut off.
-ISO_DAY_PREFIX = r"^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
+ISO_DAY_PREFIX = r"^\d{4}-\d{2}-\d{2}(?:[ T].*)?$"
 YEAR_MONTH = r"^(\d{4}-\d{2})$"
 DAY_MONTH_YEAR = r"^\d{2}-\d{2}-\d{4}$"
 DAY_MONTHNAME_YEAR = r"^\d{2}-[A-Za-z]{3}-\d{4}$"
@@ -43,8 +43,7 @@ def to_iso_date(c: Column) -> Column:
     The pattern fixes the shape, so the built-in text-to-date cast, which
     is cheaper than a formatter, reads exactly the same dates.
     """
-    day = F.regexp_extract(c, ISO_DAY_PREFIX, 1)
-    return F.when(day != "", day.try_cast("date"))
+    return F.when(c.rlike(ISO_DAY_PREFIX), F.substring(c, 1, 10).try_cast("date"))
 
 
 def to_month(c: Column) -> Column:

@@ -50,20 +50,28 @@ WHITESPACE = (
 )
 
 
+def _bare(c: Column) -> Column:
+    """True where a text begins and ends with a visible ASCII character, so that there is nothing to strip.
+
+    Looking at the two ends costs a small part of what a trim does.
+    """
+    return (c >= "!") & (c < "\u007f") & F.substring(c, -1, 1).between("!", "~")
+
+
 def strip_outer(c: Column) -> Column:
     """Remove leading and trailing whitespace, tabs and Unicode spaces included.
 
-    A character-set trim, not a regular expression: it runs in generated
-    code at a few nanoseconds per value.
+    A character-set trim, not a regular expression, and only of texts that may need it.
     """
-    return F.trim(c, F.lit(WHITESPACE))
+    return F.when(_bare(c), c).otherwise(F.trim(c, F.lit(WHITESPACE)))
 
 
 def normalize_value(c: Column) -> Column:
     """Null tokens to null, then strip outer whitespace, then late null tokens to null."""
-    stripped = strip_outer(c)
+    stripped = F.trim(c, F.lit(WHITESPACE))
     return (
         F.when(c.isNull() | c.isin(*NULL_TOKENS), F.lit(None).cast("string"))
+        .when(_bare(c), c)  # the late tokens are null tokens too, so none is left here
         .when(stripped.isin(*STRIPPED_NULL_TOKENS), F.lit(None).cast("string"))
         .otherwise(stripped)
     )

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from navwright.functions import normalize_value, rounded_percent_change, to_key, to_number
+from navwright.functions import NULL_TOKENS, STRIPPED_NULL_TOKENS, normalize_value, rounded_percent_change, strip_outer, to_key, to_number
+from navwright.functions.text import WHITESPACE
 from navwright.operators import analytics, cleaners, quality, star
 from navwright.operators.dedup import keep_first
 from navwright.operators.ids import with_dense_id
@@ -324,3 +325,16 @@ def test_nav_gap_runs_counts_filled_days(spark):
     runs = [tuple(r) for r in analytics.nav_gap_runs(history).collect()]
     # Friday to Monday leaves two filled days (too short); Monday to the 20th leaves eleven.
     assert runs == [(1, D(2024, 1, 9), D(2024, 1, 19), 11)]
+
+
+def test_only_texts_with_an_end_to_strip_are_trimmed(spark):
+    spaces = [*WHITESPACE, " \t", "  "]
+    inner = ["", "x", "a b", "~", "!", "nan", "None", "NA", "é", "\u007f", "\x01", "a b"]
+    texts = [a + t + b for t in inner for a in ("", *spaces) for b in ("", *spaces)]
+    c = F.col("c")
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(c, strip_outer(c), normalize_value(c)).collect()
+    for text, stripped, value in rows:
+        want = text.strip(WHITESPACE)
+        assert stripped == want, repr(text)
+        assert value == (None if text in NULL_TOKENS or want in STRIPPED_NULL_TOKENS else want), repr(text)
+    assert "CASE WHEN" in str(strip_outer(c))

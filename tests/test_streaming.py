@@ -67,6 +67,15 @@ def test_transaction_stream_keeps_its_ids_on_disk_and_the_session_as_it_was(spar
     assert any(f.endswith((".changelog", ".zip")) for f in kept) and not any(f.endswith(".delta") for f in kept)
 
 
+def test_transaction_stream_does_not_look_up_ids_to_count_them(spark):
+    run = tempfile.mkdtemp()
+    land(spark, TXN_FILES, TXN_SCHEMA, f"{run}/landing")
+    query = transactions.start_transaction_stream(spark, f"{run}/landing", f"{run}/t", f"{run}/cp")
+    query.awaitTermination()
+    state = [o for p in query.recentProgress for o in p["stateOperators"]]
+    assert sum(o["numRowsUpdated"] for o in state) == 4 and all(o["numRowsTotal"] <= 0 for o in state)
+
+
 def test_transaction_stream_types_each_value_once(spark):
     """A filter on validity would be moved below the typed columns and read every amount and date a second time."""
     landed = spark.createDataFrame(TXN_FILES[0], TXN_SCHEMA)
