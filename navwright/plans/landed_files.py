@@ -25,8 +25,8 @@ def clean_csv_files(spark: SparkSession, root: str, out: str | None = None) -> D
     """Clean ``<dataset>.csv`` for all ten datasets under ``root`` and reconcile them.
 
     The files carry no landing times: of rows that cleaning keeps once, the
-    first in its file stays. Each cleaned dataset is written as CSV under
-    ``out``. Returned per dataset: rows read, rows written, and the total of
+    first in its file stays. Each cleaned dataset is written as gzipped CSV
+    (``.csv.gz``) under ``out``, since names and labels repeat on every row. Returned per dataset: rows read, rows written, and the total of
     its control column as written. A missing file is an error.
     """
     out = out or run_path(spark, "navwright", "clean_csv")
@@ -35,7 +35,7 @@ def clean_csv_files(spark: SparkSession, root: str, out: str | None = None) -> D
                                    "dataset string, source_rows long, clean_rows long, value double")]
     for name, clean in CLEANERS.items():
         cleaned = clean(landed[name])
-        write_csv(cleaned, f"{out}/{name}")
+        write_csv(cleaned, f"{out}/{name}", compression="gzip")
         written = read_written_csv(spark, f"{out}/{name}", cleaned.schema)
         value = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
         parts += [landed[name].select(F.lit(name), F.lit(1), F.lit(0), F.lit(None)),

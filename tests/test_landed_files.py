@@ -1,6 +1,8 @@
 """Cleaning of CSV files, outcomes of landed rows and the manifest of fund outputs."""
 
 import csv
+import glob
+import gzip
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -48,6 +50,16 @@ def test_the_first_row_of_a_csv_file_wins(spark, tmp_path):
     assert trades.first()["investor_id"] == "I\r\nJ"
 
 
+def test_cleaned_csv_is_gzipped_and_keeps_its_header(spark, tmp_path):
+    write_files(tmp_path, FILES)
+    clean_csv_files(spark, str(tmp_path), f"{tmp_path}/out")
+    for name in FILES:
+        files = glob.glob(f"{tmp_path}/out/{name}/part-*")
+        assert files and all(f.endswith(".csv.gz") for f in files), name
+    with gzip.open(glob.glob(f"{tmp_path}/out/house_aum/part-*")[0], "rt") as f:
+        assert f.readline() == "fund_house,aum_crore,month\n"
+
+
 def test_a_missing_csv_file_is_an_error(spark, tmp_path):
     write_files(tmp_path, {k: v for k, v in FILES.items() if k != "sip_monthly"})
     with pytest.raises(AnalysisException):
